@@ -103,17 +103,22 @@ def compact(spark: SparkSession, path: str, partition_by: Sequence[str], staging
     if fs.exists(spark, path.rstrip("/") + "/_spark_metadata"):
         raise ValueError("refusing to compact a folder owned by a streaming sink")
     df = spark.read.parquet(path)
-    # Small files carry their footers; bytes per row is taken from the file
-    # with the most rows, where that overhead weighs least.
+    # Every file carries a footer, so summed small-file sizes overstate the
+    # data. A least-squares line of file bytes against file rows separates
+    # the per-row cost (slope) from the per-file overhead (intercept).
     per_file = (df.groupBy(*partition_by, F.col("_metadata.file_path").alias("file"))
                 .agg(F.count(F.lit(1)).alias("rows"), F.max("_metadata.file_size").alias("bytes")))
     per_file = per_file.cache()
-    biggest = per_file.orderBy(F.col("rows").desc()).first()
-    bytes_per_row = biggest["bytes"] / max(biggest["rows"], 1)
+    fit = per_file.agg(F.covar_pop("rows", "bytes").alias("cov"), F.var_pop("rows").alias("var"),
+                       F.sum("bytes").alias("b"), F.sum("rows").alias("r")).first()
+    if fit["var"] and fit["cov"] and fit["cov"] > 0:
+        per_row = fit["cov"] / fit["var"]
+    else:
+        per_row = fit["b"] / max(fit["r"], 1)
     small = F.col("bytes") < F.lit(target_bytes / 2)
     sizes = (per_file.groupBy(*partition_by)
-             .agg((F.sum("rows") * F.lit(bytes_per_row)).alias("bytes"), F.count(F.lit(1)).alias("files"),
-                  F.count(F.when(small, True)).alias("small_files")))
+             .agg((F.sum("rows") * F.lit(per_row)).alias("bytes"),
+                  F.count(F.lit(1)).alias("files"), F.count(F.when(small, True)).alias("small_files")))
     plan = sizes.withColumn("__k", F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes) / 1.25)
                                               .cast("int")))
     needs = plan.where((F.col("files") > F.col("__k")) | (F.col("small_files") > 1))
