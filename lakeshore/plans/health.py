@@ -109,15 +109,20 @@ def profile_versions(profile_records: DataFrame) -> DataFrame:
             .select("user_id", F.col("record_time").alias("valid_from"), *PROFILE_FIELDS, "valid_to"))
 
 
+def gym_visits_records(gym_records: DataFrame) -> DataFrame:
+    """Decoded gym records with a usable visit key (MAC lower-cased and trimmed)."""
+    d = topics.decode(gym_records, topics.GYM_PAYLOAD)
+    return (d.select(F.lower(F.trim("mac_address")).alias("mac_address"), "gym",
+                     topics.iso_utc(F.col("login_time")).alias("login_time"),
+                     topics.iso_utc(F.col("logout_time")).alias("logout_time"),
+                     "record_time", "offset")
+            .where(F.col("mac_address").isNotNull() & F.col("gym").isNotNull()
+                   & F.col("login_time").isNotNull()))
+
+
 def gym_visits(gym_records: DataFrame) -> DataFrame:
     """One row per visit (mac, gym, login) with the latest record's logout."""
-    d = topics.decode(gym_records, topics.GYM_PAYLOAD)
-    v = (d.select(F.lower(F.trim("mac_address")).alias("mac_address"), "gym",
-                  topics.iso_utc(F.col("login_time")).alias("login_time"),
-                  topics.iso_utc(F.col("logout_time")).alias("logout_time"),
-                  "record_time", "offset")
-         .where(F.col("mac_address").isNotNull() & F.col("gym").isNotNull()
-                & F.col("login_time").isNotNull()))
+    v = gym_visits_records(gym_records)
     last = latest(v, ["mac_address", "gym", "login_time"],
                   [F.col("record_time").desc(), F.col("offset").desc()])
     return (last.where(F.col("logout_time").isNull() | (F.col("logout_time") > F.col("login_time")))
