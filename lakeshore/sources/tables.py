@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,5 +18,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The named input table of `data_dir`."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """The named input table of `data_dir`, spread over the cluster's cores.
+
+    A large table scans as many splits and is returned as is. A table that
+    scans as fewer splits than the cluster's default parallelism (a small
+    file, or one Parquet row group) is spread round-robin over that many
+    partitions, so per-row work such as payload decoding uses every core.
+    The spread is keyed by a row id: the optimizer does not push filters
+    past it, so costly predicates (JSON validity) run after the spread, and
+    the id is stable across task retries because the scan order is fixed.
+    Column pruning still reaches the scan.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores, F.monotonically_increasing_id())
+    return df

@@ -44,18 +44,37 @@ def quarantined(records: DataFrame) -> DataFrame:
 
 
 def iso_utc(c: Column) -> Column:
-    """ISO-8601 text to TIMESTAMP; text of another shape is null."""
-    return F.try_to_timestamp(c)
+    """ISO-8601 text to TIMESTAMP; text of another shape is null (fast cast path)."""
+    return c.try_cast("timestamp")
+
+
+def _fields(payload: str) -> list[tuple[str, str]]:
+    out = []
+    for part in payload.split(","):
+        name, typ = part.strip().split(None, 1)
+        out.append((name, typ.strip()))
+    return out
 
 
 def decode(records: DataFrame, payload: str) -> DataFrame:
-    """Decodable records with the payload fields as columns (`p_` prefixed not used).
+    """Decodable records with the payload fields as columns.
 
+    Each payload is parsed once: every field is read as JSON text next to a
+    corrupt-record column (so malformed payloads are recognised by the same
+    parse), then cast to its type. The parse sits inside a generator, which
+    keeps the optimizer from copying it into each filter on a field.
     Keeps `partition`, `offset` and the record `timestamp` (renamed
-    `record_time`) for sequencing.
+    `record_time`) for sequencing, and the payload text.
     """
-    parsed = F.from_json(value_text(), payload)
-    return (records.where(is_json_object())
-            .select("partition", "offset", F.col("timestamp").alias("record_time"),
-                    value_text().alias("payload"), parsed.alias("p"))
-            .select("partition", "offset", "record_time", "payload", "p.*"))
+    fields = _fields(payload)
+    text_schema = ", ".join(f"`{n}` STRING" for n, _ in fields) + ", `_corrupt_record` STRING"
+    parsed = F.from_json(value_text(), text_schema,
+                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    one = F.array(F.struct(value_text().alias("payload"), F.is_valid_utf8("value").alias("__utf8"),
+                           parsed.alias("__p")))
+    rows = records.select("partition", "offset", F.col("timestamp").alias("record_time"), F.inline(one))
+    ok = (F.col("__utf8") & F.ltrim(F.col("payload")).startswith("{") & F.col("__p").isNotNull()
+          & F.col("__p._corrupt_record").isNull())
+    typed = [(F.col(f"__p.`{n}`") if t.upper() == "STRING" else F.col(f"__p.`{n}`").try_cast(t)).alias(n)
+             for n, t in fields]
+    return rows.where(ok).select("partition", "offset", "record_time", "payload", *typed)
