@@ -42,21 +42,25 @@ def days_covered(start: Column, end: Column) -> Column:
 
 # ---------------------------------------------------------------- silver
 
+def reading_checks(bpm_records: DataFrame) -> DataFrame:
+    """Every bpm record with `json_ok`, `valid` and the typed reading fields."""
+    d = topics.decode_all(bpm_records, topics.BPM_PAYLOAD)
+    ts = topics.iso_utc(F.col("timestamp"))
+    valid = (F.col("json_ok") & F.col("device_id").isNotNull() & ts.isNotNull()
+             & F.coalesce(F.col("heart_rate") > 0, F.lit(False)))
+    return d.select("topic", "partition", "offset", "key", "payload", "json_ok", "device_id",
+                    ts.alias("timestamp"), "heart_rate", valid.alias("valid"))
+
+
 def readings_valid(bpm_records: DataFrame) -> DataFrame:
     """Decoded readings that pass validation (device, time, positive rate)."""
-    d = topics.decode(bpm_records, topics.BPM_PAYLOAD)
-    return (d.select("device_id", topics.iso_utc(F.col("timestamp")).alias("timestamp"),
-                     "heart_rate", "offset")
-            .where(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull()
-                   & F.coalesce(F.col("heart_rate") > 0, F.lit(False))))
+    return reading_checks(bpm_records).where("valid").select("device_id", "timestamp", "heart_rate", "offset")
 
 
 def readings_invalid(bpm_records: DataFrame) -> DataFrame:
     """Decoded readings that fail validation, for the quarantine."""
-    d = topics.decode(bpm_records, topics.BPM_PAYLOAD)
-    ts = topics.iso_utc(F.col("timestamp"))
-    ok = F.col("device_id").isNotNull() & ts.isNotNull() & F.coalesce(F.col("heart_rate") > 0, F.lit(False))
-    return d.where(~ok).select("partition", "offset", "payload")
+    return (reading_checks(bpm_records).where(F.col("json_ok") & ~F.col("valid"))
+            .select("partition", "offset", "payload"))
 
 
 def clean_readings(bpm_records: DataFrame) -> DataFrame:

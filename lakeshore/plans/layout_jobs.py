@@ -23,9 +23,19 @@ FACT_ROW_COLUMNS = ["invoice_no", "stock_code", "invoice_date", "quantity", "uni
                     "country"]
 
 
-def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def _readings(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """The clean readings table, written once under `run` and read back.
+
+    Layout jobs rewrite a stored table; reading it back also keeps the
+    rewrite's range sampling and value bounds from recomputing the readings.
+    """
     configure(spark)
-    return health.batch_layers(spark, data_dir)["readings"].select(*READING_COLUMNS)
+    readings = health.batch_layers(spark, data_dir)["readings"].select(*READING_COLUMNS)
+    if run is None:
+        return readings
+    path = os.path.join(run, "clean_readings")
+    readings.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def layout_report(spark: SparkSession, path: str, column: str) -> DataFrame:
@@ -36,23 +46,28 @@ def layout_report(spark: SparkSession, path: str, column: str) -> DataFrame:
 
 def even_file_rewrite(spark: SparkSession, data_dir: str, n: int = 24) -> DataFrame:
     """Clean readings rewritten as at most n files of near-equal row counts."""
-    path = os.path.join(new_run_folder(spark, "even_files"), "readings")
-    layout.rewrite_even(_readings(spark, data_dir), path, n)
+    run = new_run_folder(spark, "even_files")
+    path = os.path.join(run, "readings")
+    layout.rewrite_even(_readings(spark, data_dir, run), path, n)
     return spark.read.parquet(path)
 
 
 def hash_layout_by_device(spark: SparkSession, data_dir: str, n: int = 12) -> DataFrame:
     """Clean readings with every device's rows in exactly one of at most n files."""
-    path = os.path.join(new_run_folder(spark, "hash_layout"), "readings")
-    layout.rewrite_hash(_readings(spark, data_dir), path, n, "device_id")
+    run = new_run_folder(spark, "hash_layout")
+    path = os.path.join(run, "readings")
+    layout.rewrite_hash(_readings(spark, data_dir, run), path, n, "device_id")
     return spark.read.parquet(path)
 
 
 def range_layout_by_date(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The invoice fact in at most n files of disjoint invoice-date ranges."""
     configure(spark)
-    path = os.path.join(new_run_folder(spark, "range_layout"), "invoices")
-    layout.rewrite_range(retail.fact_table(spark, data_dir).select(*FACT_ROW_COLUMNS), path, n, "invoice_date")
+    run = new_run_folder(spark, "range_layout")
+    source = os.path.join(run, "invoices_source")
+    retail.fact_table(spark, data_dir).select(*FACT_ROW_COLUMNS).write.parquet(source)
+    path = os.path.join(run, "invoices")
+    layout.rewrite_range(spark.read.parquet(source), path, n, "invoice_date")
     return spark.read.parquet(path)
 
 
@@ -75,8 +90,9 @@ def compact_small_files(spark: SparkSession, data_dir: str,
 
 def zorder_rewrite(spark: SparkSession, data_dir: str, n: int = 16) -> DataFrame:
     """Clean readings co-located by device and time in z-order across n files."""
-    path = os.path.join(new_run_folder(spark, "zorder"), "readings")
-    layout.rewrite_zorder(_readings(spark, data_dir), path, ["device_id", "timestamp"], n)
+    run = new_run_folder(spark, "zorder")
+    path = os.path.join(run, "readings")
+    layout.rewrite_zorder(_readings(spark, data_dir, run), path, ["device_id", "timestamp"], n)
     return spark.read.parquet(path)
 
 
@@ -87,8 +103,8 @@ def cluster_new_batches(spark: SparkSession, data_dir: str, batches: int = 3, n:
     ids. Appends land unclustered; the clustering job rewrites only folders
     missing from the log, in z-order of device and time, and records them.
     """
-    readings = _readings(spark, data_dir)
     run = new_run_folder(spark, "cluster_batches")
+    readings = _readings(spark, data_dir, run)
     table = os.path.join(run, "readings")
     day = F.dayofmonth("timestamp")
     for b in range(batches):

@@ -29,8 +29,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     the id is stable across task retries because the scan order is fixed.
     Column pruning still reaches the scan.
     """
-    df = spark.read.parquet(table_path(data_dir, name))
-    cores = spark.sparkContext.defaultParallelism
+    return spread(spark.read.parquet(table_path(data_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """`df`, or `df` spread over all cores when it has fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores, F.monotonically_increasing_id())
+        return df.repartition(cores, F.monotonically_increasing_id())
     return df

@@ -56,15 +56,15 @@ def _fields(payload: str) -> list[tuple[str, str]]:
     return out
 
 
-def decode(records: DataFrame, payload: str) -> DataFrame:
-    """Decodable records with the payload fields as columns.
+def decode_all(records: DataFrame, payload: str) -> DataFrame:
+    """Every record with `json_ok` and, where it decodes, the payload fields.
 
     Each payload is parsed once: every field is read as JSON text next to a
     corrupt-record column (so malformed payloads are recognised by the same
     parse), then cast to its type. The parse sits inside a generator, which
     keeps the optimizer from copying it into each filter on a field.
-    Keeps `partition`, `offset` and the record `timestamp` (renamed
-    `record_time`) for sequencing, and the payload text.
+    Keeps `partition`, `offset`, the record `timestamp` (as `record_time`),
+    the key and the payload text.
     """
     fields = _fields(payload)
     text_schema = ", ".join(f"`{n}` STRING" for n, _ in fields) + ", `_corrupt_record` STRING"
@@ -72,9 +72,17 @@ def decode(records: DataFrame, payload: str) -> DataFrame:
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
     one = F.array(F.struct(value_text().alias("payload"), F.is_valid_utf8("value").alias("__utf8"),
                            parsed.alias("__p")))
-    rows = records.select("partition", "offset", F.col("timestamp").alias("record_time"), F.inline(one))
-    ok = (F.col("__utf8") & F.ltrim(F.col("payload")).startswith("{") & F.col("__p").isNotNull()
-          & F.col("__p._corrupt_record").isNull())
-    typed = [(F.col(f"__p.`{n}`") if t.upper() == "STRING" else F.col(f"__p.`{n}`").try_cast(t)).alias(n)
-             for n, t in fields]
-    return rows.where(ok).select("partition", "offset", "record_time", "payload", *typed)
+    rows = records.select("topic", "partition", "offset", F.col("key").cast("string").alias("key"),
+                          F.col("timestamp").alias("record_time"), F.inline(one))
+    ok = F.coalesce(F.col("__utf8") & F.ltrim(F.col("payload")).startswith("{") & F.col("__p").isNotNull()
+                    & F.col("__p._corrupt_record").isNull(), F.lit(False))
+    typed = [F.when(ok, F.col(f"__p.`{n}`") if t.upper() == "STRING" else F.col(f"__p.`{n}`").try_cast(t))
+             .alias(n) for n, t in fields]
+    return rows.select("topic", "partition", "offset", "key", "record_time", "payload",
+                       ok.alias("json_ok"), *typed)
+
+
+def decode(records: DataFrame, payload: str) -> DataFrame:
+    """Decodable records with the payload fields as columns (see `decode_all`)."""
+    return (decode_all(records, payload).where("json_ok")
+            .drop("json_ok", "topic", "key"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import math
 import os
 from decimal import Decimal
 
@@ -20,10 +21,8 @@ def duck_rows(data_dir: str, sql: str) -> list[tuple]:
 
 
 def norm(v):
-    if isinstance(v, float):
-        return round(v, 6)
     if isinstance(v, Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -36,16 +35,28 @@ def norm(v):
 
 
 def key(row):
-    return tuple((x is None, repr(type(x)), x if not isinstance(x, tuple) else repr(x)) for x in row)
+    def one(x):
+        if isinstance(x, float):
+            x = round(x, 4)
+        return (x is None, repr(type(x)), x if not isinstance(x, tuple) else repr(x))
+    return tuple(one(x) for x in row)
 
 
 def normalized(rows) -> list[tuple]:
     return sorted((tuple(norm(x) for x in r) for r in rows), key=key)
 
 
+def same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(a) and math.isnan(b))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_matches(df, data_dir: str, sql: str) -> None:
     got = normalized(tuple(r) for r in df.collect())
     want = normalized(duck_rows(data_dir, sql))
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert same(g, w), f"{g} != {w}"
