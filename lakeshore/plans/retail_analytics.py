@@ -113,7 +113,9 @@ def stock_sales_rank(spark: SparkSession, data_dir: str, top: int = 10) -> DataF
               .groupBy("country", "stock_code")
               .agg(F.sum("quantity").cast("bigint").alias("total_quantity")))
     by_total = Window.partitionBy("country").orderBy(F.col("total_quantity").desc())
-    by_row = Window.partitionBy("country").orderBy(F.col("total_quantity").desc(), F.col("stock_code").asc())
+    # ties by stock code ascending; a null code counts as the lowest value
+    by_row = Window.partitionBy("country").orderBy(F.col("total_quantity").desc(),
+                                                   F.col("stock_code").asc_nulls_first())
     ranked = (totals.withColumn("row_num", F.row_number().over(by_row))
               .withColumn("rnk", F.rank().over(by_total))
               .withColumn("dense_rnk", F.dense_rank().over(by_total)))

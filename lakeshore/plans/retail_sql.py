@@ -89,7 +89,7 @@ STOCK_SALES_RANK_SQL = RETAIL_BASE_CTES + """
 )
 SELECT * FROM (
     SELECT country, stock_code, total_quantity,
-           CAST(row_number() OVER (PARTITION BY country ORDER BY total_quantity DESC, stock_code ASC) AS INTEGER) AS row_num,
+           CAST(row_number() OVER (PARTITION BY country ORDER BY total_quantity DESC, stock_code ASC NULLS FIRST) AS INTEGER) AS row_num,
            CAST(rank() OVER (PARTITION BY country ORDER BY total_quantity DESC) AS INTEGER) AS rnk,
            CAST(dense_rank() OVER (PARTITION BY country ORDER BY total_quantity DESC) AS INTEGER) AS dense_rnk
     FROM totals) WHERE row_num <= 10
