@@ -177,8 +177,15 @@ def dimension_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retail_daily_sales(spark: SparkSession, data_dir: str, country: str = "United Kingdom",
                        year: int = 2022) -> DataFrame:
-    """Gold daily sales for one country and year from the invoice fact."""
-    return daily_sales(fact_table(spark, data_dir), country, year)
+    """Gold daily sales for one country and year from the invoice fact.
+
+    A line key's year comes from its date, which is part of the key, so the
+    fact is computed from that year's silver rows only. The country is
+    filtered after each key's winner is chosen, since a later file may move
+    a line to another country.
+    """
+    silver = batch_layers(spark, data_dir)["invoice_silver"].where(F.col("invoice_year") == year)
+    return daily_sales(invoice_fact(silver), country, year)
 
 
 def retail_invoice_silver(spark: SparkSession, data_dir: str) -> DataFrame:
