@@ -50,3 +50,30 @@ def salted_join(large: DataFrame, small: DataFrame, keys: Sequence[str], how: st
     sm = (small.join(hot, list(keys), "left")
           .withColumn("__salt", F.explode(fan)).drop("__hot"))
     return big.join(sm, [*keys, "__salt"], how).drop("__salt")
+
+
+class BroadcastTooLarge(ValueError):
+    """The side asked to be broadcast has more rows than its stated bound."""
+
+
+def join_with(large: DataFrame, small: DataFrame, on, how: str = "inner", strategy: str = "auto",
+              max_broadcast_rows: int | None = None) -> DataFrame:
+    """Join with an explicit strategy: auto, broadcast, merge or shuffle_hash.
+
+    `broadcast` needs `max_broadcast_rows`: the small side is counted first and
+    the join falls back to Spark's own choice when it holds more rows, so a
+    table that grows with the data is never broadcast blindly. `merge` and
+    `shuffle_hash` are planner hints; `auto` leaves the choice to Spark and
+    adaptive execution.
+    """
+    if strategy == "broadcast":
+        if max_broadcast_rows is None:
+            raise BroadcastTooLarge("a broadcast needs a row bound")
+        if small.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+            return large.join(F.broadcast(small), on, how)
+        return large.join(small, on, how)
+    if strategy in ("merge", "shuffle_hash"):
+        return large.join(small.hint(strategy), on, how)
+    if strategy == "auto":
+        return large.join(small, on, how)
+    raise ValueError(f"unknown join strategy {strategy}")

@@ -119,3 +119,25 @@ def partition_filter(partitions: list[dict]):
             one = one & F.col(c).eqNullSafe(F.lit(v))
         cond = cond | one
     return cond
+
+
+def materialize(df: DataFrame, table: str, checkpoint: str | None = None,
+                partition_by: Sequence[str] = ()) -> None:
+    """Store what a job returns as a table: incrementally for a stream, in full for a batch.
+
+    A streaming DataFrame is appended by the file sink (exactly once, resumed
+    from `checkpoint`) with an available-now trigger; a batch DataFrame
+    replaces the table, staged first so the job may read the table it replaces.
+    """
+    spark = df.sparkSession
+    if df.isStreaming:
+        if checkpoint is None:
+            raise ValueError("a streaming table needs a checkpoint location")
+        q = (df.writeStream.format("parquet").partitionBy(*partition_by)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(table))
+        q.awaitTermination()
+        return
+    staging = table.rstrip("/") + "_staging"
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
+    spark.read.parquet(staging).write.mode("overwrite").partitionBy(*partition_by).parquet(table)
+    fs.delete_made(spark, staging)

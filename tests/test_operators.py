@@ -148,3 +148,26 @@ def test_day_first_dates_on_odd_text(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = {r["t"]: r["d"] for r in df.select("t", day_first_date(F.col("t")).alias("d")).collect()}
     assert got == texts
+
+
+def test_join_strategies_give_the_same_rows(spark):
+    from lakeshore.operators.joins import join_with
+    rows = readings_rows(5, n=100)
+    big = spark.createDataFrame(rows, "device_id long, timestamp timestamp, heart_rate double")
+    small = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "device_id long, mac string")
+    want = sorted(map(tuple, big.join(small, "device_id").collect()), key=repr)
+    for strategy, bound in (("broadcast", 10), ("broadcast", 1), ("merge", None), ("shuffle_hash", None)):
+        got = join_with(big, small, "device_id", "inner", strategy, bound)
+        assert sorted(map(tuple, got.collect()), key=repr) == want
+
+
+def test_materialize_batch_and_stream(spark, tmp_path):
+    from lakeshore.streaming.sink import materialize
+    src = str(tmp_path / "src")
+    spark.range(10).write.parquet(src)
+    materialize(spark.read.parquet(src), str(tmp_path / "batch"))
+    stream = spark.readStream.schema("id long").parquet(src)
+    materialize(stream, str(tmp_path / "stream"), str(tmp_path / "ck"))
+    materialize(stream, str(tmp_path / "stream"), str(tmp_path / "ck"))
+    assert spark.read.parquet(str(tmp_path / "batch")).count() == 10
+    assert spark.read.parquet(str(tmp_path / "stream")).count() == 10
