@@ -42,7 +42,7 @@ def days_covered(start: Column, end: Column) -> Column:
 
 # ---------------------------------------------------------------- silver
 
-def reading_checks(bpm_records: DataFrame) -> DataFrame:
+def reading_validity(bpm_records: DataFrame) -> DataFrame:
     """Every bpm record with `json_ok`, `valid` and the typed reading fields."""
     d = topics.decode_all(bpm_records, topics.BPM_PAYLOAD)
     ts = topics.iso_utc(F.col("timestamp"))
@@ -54,12 +54,12 @@ def reading_checks(bpm_records: DataFrame) -> DataFrame:
 
 def readings_valid(bpm_records: DataFrame) -> DataFrame:
     """Decoded readings that pass validation (device, time, positive rate)."""
-    return reading_checks(bpm_records).where("valid").select("device_id", "timestamp", "heart_rate", "offset")
+    return reading_validity(bpm_records).where("valid").select("device_id", "timestamp", "heart_rate", "offset")
 
 
 def readings_invalid(bpm_records: DataFrame) -> DataFrame:
     """Decoded readings that fail validation, for the quarantine."""
-    return (reading_checks(bpm_records).where(F.col("json_ok") & ~F.col("valid"))
+    return (reading_validity(bpm_records).where(F.col("json_ok") & ~F.col("valid"))
             .select("partition", "offset", "payload"))
 
 
