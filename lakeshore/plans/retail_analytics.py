@@ -9,6 +9,8 @@ wherever the output allows it.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -171,8 +173,17 @@ def sales_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- gold variants
 
 def daily_sales_all_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily sales and line counts of every country and year."""
-    return retail.daily_sales_all(_layers(spark, data_dir)["invoices"])
+    """Replace the one-country gold table by daily sales and line counts of every country.
+
+    The gold table first holds the narrower one-country result; one
+    overwrite then replaces both its rows and its schema.
+    """
+    from lakeshore.session import new_run_folder
+    layers = _layers(spark, data_dir)
+    gold = os.path.join(new_run_folder(spark, "daily_sales"), "daily_sales")
+    retail.daily_sales(layers["invoices"]).write.parquet(gold)
+    retail.daily_sales_all(layers["invoices"]).write.mode("overwrite").parquet(gold)
+    return spark.read.parquet(gold)
 
 
 def invoice_line_amount(spark: SparkSession, data_dir: str) -> DataFrame:
