@@ -41,10 +41,20 @@ def append_batch(df: DataFrame, table: str, batch_id: int, partition_by: Sequenc
     target = batch_folder(table, batch_id)
     if batch_written(df.sparkSession, table, batch_id):
         return False
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(target)
+    rebalanced(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(target)
     return True
 
 
+def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """`df` grouped by its partition values before a partitioned write.
+
+    The rebalance hint keeps each partition value's rows together (one file
+    per folder instead of one per task and folder) while adaptive execution
+    still splits a partition value that holds too many rows.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def has_rows(spark: SparkSession, table: str) -> bool:
     return any(d.startswith(f"{BATCH_COLUMN}=") for d in fs.list_dirs(spark, table))
 
@@ -82,9 +92,9 @@ def publish_partitions(new_rows: DataFrame, table: str, staging: str, partition_
     overwrite alone does not do.
     """
     spark = new_rows.sparkSession
-    new_rows.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
+    rebalanced(new_rows, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
     staged = spark.read.schema(schema).parquet(staging)
-    (staged.select(*[f.name for f in schema.fields]).write.mode("overwrite")
+    (rebalanced(staged.select(*[f.name for f in schema.fields]), partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(table))
     present = {tuple(r) for r in staged.select(*partition_by).distinct().collect()}
     for part in touched:
