@@ -9,7 +9,7 @@ goal.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.operators.joins import salted_join
@@ -176,3 +176,32 @@ def topic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         q = topics.quarantined(read_table(spark, data_dir, t))
         out = q if out is None else out.unionByName(q)
     return out
+
+
+def device_reassignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ownership intervals of devices that passed between users, with their readings.
+
+    One row per interval of a device registered to more than one user: its
+    owner, the previous owner (null for the first interval) and the clean
+    readings taken in it. Only readings of reassigned devices enter the
+    interval join, and counts are aggregated before they meet the intervals.
+    """
+    L = _layers(spark, data_dir)
+    owners = L["owners"]
+    w = Window.partitionBy("device_id").orderBy("valid_from")
+    users = Window.partitionBy("device_id")
+    intervals = (owners.withColumn("previous_user_id", F.lag("user_id").over(w))
+                 .withColumn("__owners", F.size(F.collect_set("user_id").over(users)))
+                 .where(F.col("__owners") > 1).drop("__owners"))
+    moved = intervals.select("device_id").distinct()
+    readings = L["readings"].join(moved, "device_id", "left_semi")
+    iv = intervals.select(F.col("device_id").alias("__d"), F.col("valid_from").alias("__vf"),
+                          F.col("valid_to").alias("__vt"))
+    cond = ((F.col("device_id") == F.col("__d")) & (F.col("timestamp") >= F.col("__vf"))
+            & (F.col("__vt").isNull() | (F.col("timestamp") < F.col("__vt"))))
+    counts = (readings.join(iv, cond)
+              .groupBy(F.col("__d").alias("device_id"), F.col("__vf").alias("valid_from"))
+              .agg(F.count(F.lit(1)).alias("readings")))
+    return (intervals.join(counts, ["device_id", "valid_from"], "left")
+            .select("device_id", "valid_from", "valid_to", "user_id", "previous_user_id",
+                    F.coalesce("readings", F.lit(0)).cast("bigint").alias("readings")))

@@ -270,3 +270,16 @@ HEALTH_PROFILES_SCD2_SQL = HEALTH_BASE_CTES + HEALTH_PROFILES_CTES + "SELECT * F
 
 HEALTH_WORKOUT_BPM_SUMMARY_SQL = HEALTH_BASE_CTES + HEALTH_PROFILES_CTES + \
     HEALTH_WORKOUT_BPM_SUMMARY_SQL[len(HEALTH_BASE_CTES):]
+
+DEVICE_REASSIGNMENTS_SQL = HEALTH_BASE_CTES + """
+, iv AS (
+    SELECT *, lag(user_id) OVER (PARTITION BY device_id ORDER BY valid_from) AS previous_user_id,
+           count(DISTINCT user_id) OVER (PARTITION BY device_id) AS n_users
+    FROM owners
+), moved AS (SELECT * FROM iv WHERE n_users > 1)
+SELECT m.device_id, m.valid_from, m.valid_to, m.user_id, m.previous_user_id,
+       CAST(count(r.device_id) AS BIGINT) AS readings
+FROM moved m LEFT JOIN readings r ON r.device_id = m.device_id AND r."timestamp" >= m.valid_from
+ AND (m.valid_to IS NULL OR r."timestamp" < m.valid_to)
+GROUP BY m.device_id, m.valid_from, m.valid_to, m.user_id, m.previous_user_id
+"""

@@ -29,6 +29,7 @@ CASES = [
     (ha.skew_report, sql.SKEW_REPORT_SQL),
     (ha.topic_quarantine, sql.TOPIC_QUARANTINE_SQL),
     (ha.user_daily_activity, sql.USER_DAILY_ACTIVITY_SQL),
+    (ha.device_reassignments, sql.DEVICE_REASSIGNMENTS_SQL),
 ]
 
 
