@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshore.functions.text_types import cents, line_amount_exact
+from lakeshore.functions.text_types import cents, day_first_date, line_amount_exact
 from lakeshore.operators.windows import neighbours
 from lakeshore.plans import retail
 from lakeshore.plans.retail import current_customers, sales_total
@@ -245,3 +245,24 @@ def orphan_invoice_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return (fact_lines_per_customer(layers["invoices"])
             .join(known, "customer_id", "left_anti")
             .select("customer_id", "lines", "first_invoice_date"))
+
+
+def late_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed invoice file: lines dated before the previous file landed.
+
+    Such lines arrive a file later than their date suggests; counting them
+    per file sizes how far back corrections reach. Files are ordered by
+    (landing time, path); the first file has no late lines. The file list is
+    one row per file, so its window sees metadata-sized input.
+    """
+    bronze = _layers(spark, data_dir)["invoice_bronze"]
+    files = bronze.select("_arrived_at", "_source_file").distinct()
+    order = Window.orderBy("_arrived_at", "_source_file")
+    files = files.withColumn("__prev", F.to_date(F.lag("_arrived_at").over(order)))
+    dated = bronze.select("_source_file", day_first_date(F.col("InvoiceDate")).alias("__d"))
+    late = F.col("__d") < F.col("__prev")
+    return (dated.join(files, "_source_file")
+            .groupBy(F.col("_source_file").alias("source_file"), F.col("_arrived_at").alias("arrived_at"))
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count(F.when(late, True)).alias("late_lines"),
+                 F.max(F.when(late, F.datediff("__prev", "__d"))).alias("max_days_late")))

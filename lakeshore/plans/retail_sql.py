@@ -207,3 +207,16 @@ SELECT customer_id, list(basket ORDER BY invoice_date, invoice_no) AS baskets,
        flatten(list(basket ORDER BY invoice_date, invoice_no)) AS all_codes
 FROM baskets GROUP BY customer_id
 """
+
+LATE_INVOICE_FILES_SQL = RETAIL_BASE_CTES + """
+, files AS (
+    SELECT arrived_at, source_file,
+           CAST(lag(arrived_at) OVER (ORDER BY arrived_at, source_file) AS DATE) AS prev
+    FROM (SELECT DISTINCT arrived_at, source_file FROM inv_typed)
+)
+SELECT f.source_file, f.arrived_at, count(*) AS lines,
+       count(*) FILTER (WHERE t.invoice_date < f.prev) AS late_lines,
+       CAST(max(f.prev - t.invoice_date) FILTER (WHERE t.invoice_date < f.prev) AS INTEGER) AS max_days_late
+FROM inv_typed t JOIN files f USING (arrived_at, source_file)
+GROUP BY f.source_file, f.arrived_at
+"""

@@ -22,6 +22,7 @@ CASES = [
     (ra.orphan_invoice_customers, sql.ORPHAN_INVOICE_CUSTOMERS_SQL),
     (ra.basket_explode, sql.BASKET_EXPLODE_SQL),
     (ra.customer_basket_flatten, sql.CUSTOMER_BASKET_FLATTEN_SQL),
+    (ra.late_invoice_files, sql.LATE_INVOICE_FILES_SQL),
 ]
 
 
