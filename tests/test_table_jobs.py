@@ -1,7 +1,6 @@
 """Table maintenance and ingest-rule jobs against reference SQL, plus their laws."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakeshore.operators.merge import MergeConflict, merge_into
 from lakeshore.operators.quality import ConstraintViolation, conform, enforce, SchemaMismatch
