@@ -41,7 +41,8 @@ def append_batch(df: DataFrame, table: str, batch_id: int, partition_by: Sequenc
     target = batch_folder(table, batch_id)
     if batch_written(df.sparkSession, table, batch_id):
         return False
-    rebalanced(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(target)
+    (rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*partition_by).parquet(target))
     return True
 
 
@@ -92,7 +93,8 @@ def publish_partitions(new_rows: DataFrame, table: str, staging: str, partition_
     overwrite alone does not do.
     """
     spark = new_rows.sparkSession
-    rebalanced(new_rows, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
+    (rebalanced(new_rows, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*partition_by).parquet(staging))
     staged = spark.read.schema(schema).parquet(staging)
     (rebalanced(staged.select(*[f.name for f in schema.fields]), partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(table))
@@ -148,6 +150,8 @@ def materialize(df: DataFrame, table: str, checkpoint: str | None = None,
         q.awaitTermination()
         return
     staging = table.rstrip("/") + "_staging"
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").partitionBy(*partition_by).parquet(table)
+    static = {"partitionOverwriteMode": "static"}
+    df.write.mode("overwrite").options(**static).partitionBy(*partition_by).parquet(staging)
+    spark.read.parquet(staging).write.mode("overwrite").options(**static) \
+        .partitionBy(*partition_by).parquet(table)
     fs.delete_made(spark, staging)

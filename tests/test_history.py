@@ -67,6 +67,10 @@ def test_expired_versions_cannot_be_read(spark, sf0001):
     if kept[0] > 1:
         with pytest.raises(ExpiredVersionError):
             h.as_of_version(kept[0] - 1)
+    # rows of expired versions are gone from storage: only each key's row as
+    # of the base version survives from before it
+    old_rows = h.rows().where(F.col("_version") <= kept[0])
+    assert old_rows.count() == old_rows.select(*h.keys).distinct().count()
 
 
 def test_soft_delete_purge_gives_same_rows(spark, sf0001, tmp_path):

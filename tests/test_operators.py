@@ -171,3 +171,11 @@ def test_materialize_batch_and_stream(spark, tmp_path):
     materialize(stream, str(tmp_path / "stream"), str(tmp_path / "ck"))
     assert spark.read.parquet(str(tmp_path / "batch")).count() == 10
     assert spark.read.parquet(str(tmp_path / "stream")).count() == 10
+
+
+def test_materialize_batch_replaces_every_partition(spark, tmp_path):
+    from lakeshore.streaming.sink import materialize
+    table = str(tmp_path / "t")
+    materialize(spark.createDataFrame([(1, "a"), (2, "b")], "id int, p string"), table, partition_by=["p"])
+    materialize(spark.createDataFrame([(3, "c")], "id int, p string"), table, partition_by=["p"])
+    assert [tuple(r) for r in spark.read.parquet(table).collect()] == [(3, "c")]
