@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.llm.spans import find_spans, replace_spans, spans_text, unmarked
+from lakeshore.llm.spans import find_spans, let, replace_spans, spans_text, unmarked
 
 ACCEPT_SCORE = 0.5
 NEARBY_BONUS = 0.3
@@ -73,8 +73,7 @@ def personal_data(text: Column) -> Column:
 
     Positions are in code points, the end exclusive. A null text has none.
     """
-    text = unmarked(text)
-    return F.concat(*(find_spans(text, kind, KINDS[kind][0], _score(kind)) for kind in KINDS))
+    return let(unmarked(text), lambda t: F.concat(*(find_spans(t, kind, KINDS[kind][0], _score(kind)) for kind in KINDS)))
 
 
 def redacted(text: Column) -> Column:

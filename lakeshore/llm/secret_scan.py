@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.llm.spans import find_spans, spans_text, unmarked
+from lakeshore.llm.spans import find_spans, let, spans_text, unmarked
 from lakeshore.session import new_run_folder
 
 LEDGER = "blob string, rules string, spans array<struct<kind:string,start:int,end:int,score:double>>"
@@ -31,12 +31,10 @@ BASE_KINDS = ("assign", "access", "hex")
 
 def secrets(text: Column) -> Column:
     """Spans of likely secrets (kind, start, end, score), by start, then by kind in the order of KINDS."""
-    text = unmarked(text)
-
     def score(pattern: str, group: int, least: int):
         return lambda match, near: F.when(F.length(F.regexp_extract(match, pattern, group)) >= least, 1.0)
 
-    found = F.concat(*(find_spans(text, kind, rule[0], score(*rule)) for kind, rule in KINDS.items()))
+    found = let(unmarked(text), lambda t: F.concat(*(find_spans(t, kind, rule[0], score(*rule)) for kind, rule in KINDS.items())))
     order = F.map_from_arrays(F.array(*map(F.lit, KINDS)), F.array(*map(F.lit, range(len(KINDS)))))
     keyed = F.transform(found, lambda x: F.struct(x["start"].alias("start"), order[x["kind"]].alias("no"), x.alias("span")))
     return F.transform(F.array_sort(keyed), lambda x: x["span"])

@@ -88,7 +88,7 @@ def replace_spans(text: Column, kind: str, pattern: str, accept: Callable[[Colum
         return F.array_join(F.transform(pieces, lambda x, i: F.when(
             (i % 2 == 1) & F.when(i % 2 == 1, accept(x, near(i))).isNotNull(), F.lit(f"[{kind.upper()}]")).otherwise(x)), "")
 
-    return F.when(text.rlike(pattern), let(split_at_matches(text, pattern), joined)).otherwise(text)
+    return let(text, lambda t: F.when(t.rlike(pattern), let(split_at_matches(t, pattern), joined)).otherwise(t))
 
 
 def spans_text(spans: Column) -> Column:
