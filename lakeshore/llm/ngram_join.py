@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.llm.components import connected_components
@@ -99,21 +99,30 @@ def prefixes(docs: DataFrame, words: int, percent: int, frequencies: np.ndarray)
     return _texts(docs).mapInArrow(cut, "doc_id bigint, n int, key1 bigint, key2 bigint, first int, prefix array<bigint>")
 
 
-def _close_in_size(percent: int):
-    return (100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
+def _overlap(percent: int) -> Column:
+    """Shingles that sets of n and m have in common at least, if they are similar."""
+    return F.ceil(percent * (F.col("n") + F.col("m")) / (100 + percent))
 
 
-def _enough_in_prefixes(percent: int, token=None):
-    """Whether two prefixes share as many shingles as those of similar sets must.
+def _may_be_similar(percent: int) -> Column:
+    """Whether sizes, and the places of one shared shingle, leave room for enough others.
+
+    As long as it is the first shared one, all before it are missing in the other set.
+    """
+    return (100 * F.least("n", "m") >= percent * F.greatest("n", "m")) & (
+        F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j")) >= _overlap(percent))
+
+
+def _enough_in_prefixes(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b, n, m) whose prefixes share as many shingles as those of similar sets must.
 
     Of the set whose prefix ends first in the common order, at most n - overlap
-    shingles are missing in the other, so the rest of its prefix is shared. With
-    a token, also whether that is the first shared one, which names a pair once.
+    shingles are missing in the other, so the rest of its prefix is shared.
     """
-    overlap = F.ceil(percent * (F.col("n") + F.col("m")) / (100 + percent))
-    least = F.greatest(F.lit(1), F.least(F.size("p") - F.col("n") + overlap, F.size("q") - F.col("m") + overlap))
-    return F.exists(F.array(F.array_intersect("p", "q")), lambda x: (F.size(x) >= least) & (
-        (x[0] == token) if token is not None else F.lit(True)))
+    one = classes.select(F.col("rep.doc_id").alias("a"), F.col("rep.prefix").alias("p"))
+    two = classes.select(F.col("rep.doc_id").alias("b"), F.col("rep.prefix").alias("q"))
+    least = F.least(F.size("p") - F.col("n"), F.size("q") - F.col("m")) + _overlap(percent)
+    return pairs.join(one, "a").join(two, "b").where(F.size(F.array_intersect("p", "q")) >= least).select("a", "b")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -137,13 +146,13 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     """
     cut = stored(prefixes(docs, words, percent, shingle_frequencies(docs, words)), "prefixes")
     same = ["n", "key1", "key2"]
-    classes = stored(cut.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("rep")), "classes")
-    reps = cut.join(classes.where("rep is not null").select(F.col("rep").alias("doc_id"), *same), ["doc_id", *same], "left_semi") \
-        .select("doc_id", "n", "first", "prefix").dropDuplicates(["doc_id"])
-    entries = reps.select("doc_id", "n", F.explode(F.slice("prefix", 1, F.col("first"))).alias("token"))
+    classes = stored(cut.where("n > 0 and doc_id is not null").groupBy(*same).agg(
+        F.min(F.struct("doc_id", "first", "prefix")).alias("rep")), "classes")
+    entries = classes.select(F.col("rep.doc_id").alias("doc_id"), "n", F.posexplode(
+        F.slice("rep.prefix", 1, F.col("rep.first"))).alias("i", "token"))
     shared = entries.groupBy("token").agg(F.count("*").alias("docs"), F.min("doc_id").alias("hub")).where("docs > 1")
     lists = stored(entries.join(shared.select("token", "hub"), "token"), "shared-shingles")
-    met = stored(lists.select("doc_id").distinct(), "met")
+    met = lists.select("doc_id").distinct()
 
     # only documents that share a rare shingle with another need their full sets
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,29 +163,26 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     sets = stored(_texts(docs).join(met, "doc_id", "left_semi").mapInArrow(full, "doc_id bigint, keys array<bigint>")
                   .dropDuplicates(["doc_id"]), "sets")
-    short = stored(reps.join(met, "doc_id", "left_semi").select("doc_id", "n", "prefix"), "met-prefixes")
-    one = short.select(F.col("doc_id").alias("a"), F.col("n"), F.col("prefix").alias("p"))
-    two = short.select(F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("prefix").alias("q"))
-
-    to_hubs = lists.where("hub != doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-    to_hubs = to_hubs.join(one, "a").join(two, "b").where(_close_in_size(percent) & _enough_in_prefixes(percent))
-    links = stored(_similar(to_hubs, sets, percent), "hub-links")
+    hubs = lists.where("doc_id = hub").select(F.col("token").alias("t"), F.col("hub").alias("a"), F.col("n").alias("m"), F.col("i").alias("j"))
+    to_hubs = lists.where("doc_id != hub").join(hubs, F.col("token") == F.col("t")).where(_may_be_similar(percent)).select(
+        "a", F.col("doc_id").alias("b"), F.col("m").alias("n"), F.col("n").alias("m")).distinct()
+    links = stored(_similar(_enough_in_prefixes(to_hubs, classes, percent), sets, percent), "hub-links")
     part = connected_components(links)
 
     parted = lists.join(part, F.col("doc_id") == F.col("node"), "left").select(
-        "token", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        "token", "doc_id", "n", "i", F.coalesce("component", "doc_id").alias("component"))
     apart = parted.groupBy("token").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
-    open_lists = stored(parted.join(apart.select("token"), "token", "left_semi").join(short, "doc_id"), "open-lists")
-    left = open_lists.select("token", F.col("doc_id").alias("a"), F.col("component").alias("c"), "n", F.col("prefix").alias("p"))
+    open_lists = stored(parted.join(apart.select("token"), "token", "left_semi"), "open-lists")
+    left = open_lists.select("token", F.col("doc_id").alias("a"), F.col("component").alias("c"), "n", "i")
     right = open_lists.select(F.col("token").alias("t"), F.col("doc_id").alias("b"), F.col("component").alias("d"),
-                              F.col("n").alias("m"), F.col("prefix").alias("q"))
+                              F.col("n").alias("m"), F.col("i").alias("j"))
     across = left.join(right, (F.col("token") == F.col("t")) & (F.col("a") < F.col("b")) & (F.col("c") != F.col("d"))
-                       & _close_in_size(percent) & _enough_in_prefixes(percent, F.col("token")))
-    links = links.unionByName(stored(_similar(across, sets, percent), "links-across"))
+                       & _may_be_similar(percent)).select("a", "b", "n", "m").distinct()
+    links = links.unionByName(stored(_similar(_enough_in_prefixes(across, classes, percent), sets, percent), "links-across"))
     groups = connected_components(links)
 
-    named = classes.join(groups, F.col("rep") == F.col("node"), "left").select(
-        F.struct(*same).alias("set"), F.coalesce("component", "rep").alias("component"))
+    named = classes.join(groups, F.col("rep.doc_id") == F.col("node"), "left").select(
+        F.struct(*same).alias("set"), F.coalesce("component", "rep.doc_id").alias("component"))
     return cut.select("doc_id", "n", F.struct(*same).alias("of")).join(named, F.col("of") == F.col("set"), "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
