@@ -13,7 +13,8 @@ to be set against each other; no pair within a component is ever listed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,37 +43,45 @@ def _buckets(keys: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 
 
-def shingle_frequencies(docs: DataFrame, words: int) -> np.ndarray:
-    """How many documents have a shingle in each of 2^SKETCH_BITS buckets; a table of fixed size."""
+def bucket_counts(rows: DataFrame, keys_of: Callable[[pa.Array], Iterable[np.ndarray]]) -> np.ndarray:
+    """How many rows have a key in each of 2^SKETCH_BITS buckets: a table of fixed size, summed up by Spark.
+
+    keys_of gives the 64-bit keys of batches of rows, each key once a row.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << SKETCH_BITS, np.uint32)
         for batch in batches:
-            for text in batch.column("text"):
-                counts[_buckets(shingle_set(text.as_py(), words))] += 1
+            for keys in keys_of(batch.column(0)):
+                counts[_buckets(keys)] += 1
         parts = counts.reshape(-1, 1 << CHUNK_BITS)
         used = np.flatnonzero(parts.any(axis=1))
-        yield pa.RecordBatch.from_pydict({"chunk": used, "counts": [parts[i].tobytes() for i in used]},
+        yield pa.RecordBatch.from_pydict({"chunk": used, "counts": [zlib.compress(parts[i].tobytes(), 1) for i in used]},
                                          pa.schema([("chunk", pa.int64()), ("counts", pa.binary())]))
 
     def add(parts: pa.Table) -> pa.Table:
         total = np.zeros(1 << CHUNK_BITS, np.uint64)
         for part in parts.column("counts"):
-            total += np.frombuffer(part.as_py(), np.uint32)
-        return pa.table({"chunk": parts.column("chunk")[:1], "counts": [np.minimum(total, 2**32 - 1).astype(np.uint32).tobytes()]})
+            total += np.frombuffer(zlib.decompress(part.as_py()), np.uint32)
+        total = np.minimum(total, 2**32 - 1).astype(np.uint32)
+        return pa.table({"chunk": parts.column("chunk")[:1], "counts": [zlib.compress(total.tobytes(), 1)]})
 
     out = np.zeros((1 << (SKETCH_BITS - CHUNK_BITS), 1 << CHUNK_BITS), np.uint32)
     kind = "chunk bigint, counts binary"
-    for row in _texts(docs).mapInArrow(count, kind).groupBy("chunk").applyInArrow(add, kind).toLocalIterator():
-        out[row["chunk"]] = np.frombuffer(row["counts"], np.uint32)
+    for row in rows.mapInArrow(count, kind).groupBy("chunk").applyInArrow(add, kind).collect():
+        out[row["chunk"]] = np.frombuffer(zlib.decompress(row["counts"]), np.uint32)
     return out.reshape(-1)
 
 
+def _id_keys(ids: pa.Array) -> np.ndarray:
+    return mixed(ids.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
+
+
 def prefixes(docs: DataFrame, words: int, percent: int, frequencies: np.ndarray) -> DataFrame:
     """Per document: set size, two fingerprints of the set, and its prefix, rarest shingles first.
 
-    The first `first` entries are those of which similar documents share at
-    least one. The rest, present where many candidates are expected, only serve
-    to demand more common shingles.
+    Similar documents share at least one entry of `prefix`. `reach` is the length
+    of the prefix in which they must share correspondingly more; it grows with
+    the number of candidates that the frequencies let expect.
     """
     load = float(frequencies.mean())
     usual = load + 4 * load ** 0.5 + 1
@@ -90,13 +99,13 @@ def prefixes(docs: DataFrame, words: int, percent: int, frequencies: np.ndarray)
                 expected = np.maximum(0, counts[order[:first]] - usual).sum()
                 more = MATCHES_A_DOUBLING * int(np.log2(1 + expected))
                 rows.append((doc_id, n, int(signed(keys.sum(dtype=np.uint64, keepdims=True))[0]),
-                             int(signed(mixed(keys ^ np.uint64(n)).sum(dtype=np.uint64, keepdims=True))[0]), first,
-                             signed(keys[order[:first + more]])))
+                             int(signed(mixed(keys ^ np.uint64(n)).sum(dtype=np.uint64, keepdims=True))[0]), min(n, first + more),
+                             signed(keys[order[:first]])))
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), kinds, strict=True)],
-                                             names=["doc_id", "n", "key1", "key2", "first", "prefix"])
+                                             names=["doc_id", "n", "key1", "key2", "reach", "prefix"])
 
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64())]
-    return _texts(docs).mapInArrow(cut, "doc_id bigint, n int, key1 bigint, key2 bigint, first int, prefix array<bigint>")
+    return _texts(docs).mapInArrow(cut, "doc_id bigint, n int, key1 bigint, key2 bigint, reach int, prefix array<bigint>")
 
 
 def _overlap(percent: int) -> Column:
@@ -113,26 +122,33 @@ def _may_be_similar(percent: int) -> Column:
         F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j")) >= _overlap(percent))
 
 
-def _enough_in_prefixes(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b, n, m) whose prefixes share as many shingles as those of similar sets must.
+def _similar(pairs: DataFrame, docs: DataFrame, words: int, percent: int, frequencies: np.ndarray) -> DataFrame:
+    """The pairs (a, b, n, m, and the reach of their prefixes r, s) whose sets are similar enough, stored.
 
-    Of the set whose prefix ends first in the common order, at most n - overlap
-    shingles are missing in the other, so the rest of its prefix is shared.
+    Only documents in pairs are read into sets. Of two sets the prefixes are
+    compared first: of the one whose prefix ends first in the common order, at
+    most n - overlap shingles are missing in the other, so the rest is shared.
     """
-    one = classes.select(F.col("rep.doc_id").alias("a"), F.col("rep.prefix").alias("p"))
-    two = classes.select(F.col("rep.doc_id").alias("b"), F.col("rep.prefix").alias("q"))
-    least = F.least(F.size("p") - F.col("n"), F.size("q") - F.col("m")) + _overlap(percent)
-    return pairs.join(one, "a").join(two, "b").where(F.size(F.array_intersect("p", "q")) >= least).select("a", "b")
+    pairs = stored(pairs, "pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    wanted = bucket_counts(ids, lambda column: [_id_keys(column)]) > 0
 
+    def ordered_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(wanted[_buckets(_id_keys(batch.column("doc_id")))]))
+            sets = [shingle_set(text.as_py(), words) for text in batch.column("text")]
+            sets = [keys[np.argsort(frequencies[_buckets(keys)], kind="stable")].view(np.int64) for keys in sets]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))],
+                                             names=["doc_id", "keys"])
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("keys").alias("x"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("keys").alias("y"))
+    sets = stored(_texts(docs).where("doc_id is not null").mapInArrow(ordered_sets, "doc_id bigint, keys array<bigint>"), "sets")
+    rows = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("keys").alias("x")), "a").join(
+        sets.select(F.col("doc_id").alias("b"), F.col("keys").alias("y")), "b")
+    in_prefixes = F.size(F.array_intersect(F.slice("x", 1, F.col("r")), F.slice("y", 1, F.col("s"))))
     common = F.size(F.array_intersect("x", "y"))
-    rows = pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", common.alias("c"),
-                                                                       (F.size("x") + F.size("y")).alias("sum"))
-    return rows.where(100 * F.col("c") >= percent * (F.col("sum") - F.col("c"))).select("a", "b")
+    enough = F.when(in_prefixes >= F.least(F.col("r") - F.col("n"), F.col("s") - F.col("m")) + _overlap(percent),
+                    common >= _overlap(percent))
+    return stored(rows.where(enough).select("a", "b"), "links")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -144,41 +160,30 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     texts have no shingles and no links. Repeated rows stay; rows without a
     doc_id stay too, with the component of their text.
     """
-    cut = stored(prefixes(docs, words, percent, shingle_frequencies(docs, words)), "prefixes")
+    frequencies = bucket_counts(_texts(docs).select("text"), lambda texts: (shingle_set(x.as_py(), words) for x in texts))
+    cut = stored(prefixes(docs, words, percent, frequencies), "prefixes")
     same = ["n", "key1", "key2"]
     classes = stored(cut.where("n > 0 and doc_id is not null").groupBy(*same).agg(
-        F.min(F.struct("doc_id", "first", "prefix")).alias("rep")), "classes")
-    entries = classes.select(F.col("rep.doc_id").alias("doc_id"), "n", F.posexplode(
-        F.slice("rep.prefix", 1, F.col("rep.first"))).alias("i", "token"))
-    shared = entries.groupBy("token").agg(F.count("*").alias("docs"), F.min("doc_id").alias("hub")).where("docs > 1")
+        F.min(F.struct("doc_id", "reach", "prefix")).alias("rep")), "classes")
+    entries = classes.select(F.col("rep.doc_id").alias("doc_id"), "n", F.col("rep.reach").alias("r"),
+                             F.posexplode("rep.prefix").alias("i", "token"))
+    shared = entries.groupBy("token").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
     lists = stored(entries.join(shared.select("token", "hub"), "token"), "shared-shingles")
-    met = lists.select("doc_id").distinct()
-
-    # only documents that share a rare shingle with another need their full sets
-    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingle_set(text.as_py(), words).view(np.int64) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))],
-                                             names=["doc_id", "keys"])
 
-    sets = stored(_texts(docs).join(met, "doc_id", "left_semi").mapInArrow(full, "doc_id bigint, keys array<bigint>")
-                  .dropDuplicates(["doc_id"]), "sets")
-    hubs = lists.where("doc_id = hub").select(F.col("token").alias("t"), F.col("hub").alias("a"), F.col("n").alias("m"), F.col("i").alias("j"))
-    to_hubs = lists.where("doc_id != hub").join(hubs, F.col("token") == F.col("t")).where(_may_be_similar(percent)).select(
-        "a", F.col("doc_id").alias("b"), F.col("m").alias("n"), F.col("n").alias("m")).distinct()
-    links = stored(_similar(_enough_in_prefixes(to_hubs, classes, percent), sets, percent), "hub-links")
+    other = [F.col(x).alias(y) for x, y in (("token", "t"), ("doc_id", "b"), ("n", "m"), ("i", "j"), ("r", "s"))]
+    pair = ["a", "b", "n", "m", "r", "s"]
+    hubs = lists.where("doc_id = hub").select("token", F.col("doc_id").alias("a"), "n", "i", "r")
+    to_hubs = hubs.join(lists.where("doc_id != hub").select(*other), F.col("token") == F.col("t")).where(
+        _may_be_similar(percent)).select(*pair).distinct()
+    links = _similar(to_hubs, docs, words, percent, frequencies)
     part = connected_components(links)
 
-    parted = lists.join(part, F.col("doc_id") == F.col("node"), "left").select(
-        "token", "doc_id", "n", "i", F.coalesce("component", "doc_id").alias("component"))
-    apart = parted.groupBy("token").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
-    open_lists = stored(parted.join(apart.select("token"), "token", "left_semi"), "open-lists")
-    left = open_lists.select("token", F.col("doc_id").alias("a"), F.col("component").alias("c"), "n", "i")
-    right = open_lists.select(F.col("token").alias("t"), F.col("doc_id").alias("b"), F.col("component").alias("d"),
-                              F.col("n").alias("m"), F.col("i").alias("j"))
-    across = left.join(right, (F.col("token") == F.col("t")) & (F.col("a") < F.col("b")) & (F.col("c") != F.col("d"))
-                       & _may_be_similar(percent)).select("a", "b", "n", "m").distinct()
-    links = links.unionByName(stored(_similar(_enough_in_prefixes(across, classes, percent), sets, percent), "links-across"))
+    parted = lists.join(part, F.col("doc_id") == F.col("node"), "left").withColumn("c", F.coalesce("component", "doc_id"))
+    apart = parted.groupBy("token").agg(F.min("c").alias("least"), F.max("c").alias("most")).where("least < most")
+    parted = stored(parted.join(apart.select("token"), "token", "left_semi").select("token", "doc_id", "n", "i", "r", "c"), "open-lists")
+    across = parted.withColumnRenamed("doc_id", "a").join(parted.select(*other, F.col("c").alias("d")), (
+        F.col("token") == F.col("t")) & (F.col("a") < F.col("b")) & (F.col("c") != F.col("d")) & _may_be_similar(percent))
+    links = links.unionByName(_similar(across.select(*pair).distinct(), docs, words, percent, frequencies))
     groups = connected_components(links)
 
     named = classes.join(groups, F.col("rep.doc_id") == F.col("node"), "left").select(
