@@ -17,7 +17,7 @@ from lakeshore.llm.spans import find_spans, let, replace_spans, spans_text, unma
 ACCEPT_SCORE = 0.5
 NEARBY_BONUS = 0.3
 
-_BYTE_PART = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_BYTE_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 
 def _digits(match: Column) -> Column:
@@ -50,7 +50,7 @@ KINDS = {
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: F.length(_digits(m)).between(9, 15), 0.7, "phone|call|tel|mobile"),
     "iban": (r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
              _iban, 0.8, "iban|bank|account"),
-    "local_phone": (r"(?<![0-9)+])\([0-9]{3}\) [0-9]{3}-[0-9]{4}(?![0-9-])", lambda m: F.lit(True), 0.5,
+    "local_phone": (r"(?<![0-9)+])(?<!\+[0-9]{1,3} ?)\([0-9]{3}\) [0-9]{3}-[0-9]{4}(?![0-9-])", lambda m: F.lit(True), 0.5,
                     "phone|call|tel|mobile"),
     "identity": (r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda m: F.lit(True), 0.3,
                  r"\bssn\b|social security|tax id|identity"),
