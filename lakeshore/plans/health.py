@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshore.operators.cdc import latest
+from lakeshore.operators.cdc import latest, scd2_with_deletes
 from lakeshore.session import configure
 from lakeshore.sources import topics
 from lakeshore.sources.tables import read_table
@@ -88,29 +88,13 @@ PROFILE_FIELDS = ["name", "age", "sex", "city", "state"]
 def profile_versions(profile_records: DataFrame) -> DataFrame:
     """Type 2 profile history from the change feed (new, update, delete).
 
-    A payload repeated by the same user with no delete in between is a
-    redelivery and is dropped; after a delete, the same payload is a
-    re-insert and opens a new version.
+    In record order, a payload that repeats the open version changes nothing; a
+    return to earlier values is a change like any other.
     """
     d = (topics.decode(profile_records, topics.PROFILE_PAYLOAD)
          .where(F.col("user_id").isNotNull() & F.col("user_type").isin("new", "update", "delete")))
-    seq = Window.partitionBy("user_id").orderBy("record_time", "offset")
-    is_del = F.col("user_type") == "delete"
-    d = d.withColumn("__epoch", F.sum(is_del.cast("int")).over(seq.rowsBetween(Window.unboundedPreceding, 0)))
-    firsts = latest(d, ["user_id", "payload", "__epoch"], [F.col("record_time"), F.col("offset")])
-    w = Window.partitionBy("user_id").orderBy("record_time", "offset")
-    flagged = firsts.withColumn("__del", is_del)
-    prev_del = F.lag("__del").over(w)
-    nothing_open = prev_del.isNull() | prev_del
-    differs = F.lit(False)
-    for f in PROFILE_FIELDS:
-        differs = differs | ~F.col(f).eqNullSafe(F.lag(f).over(w))
-    events = (flagged.withColumn("__open", ~F.col("__del") & (nothing_open | differs))
-              .withColumn("__close", F.col("__del") & ~nothing_open)
-              .where(F.col("__open") | F.col("__close")))
-    return (events.withColumn("valid_to", F.lead("record_time").over(w))
-            .where("__open")
-            .select("user_id", F.col("record_time").alias("valid_from"), *PROFILE_FIELDS, "valid_to"))
+    return scd2_with_deletes(d, "user_id", ["record_time", "offset"], PROFILE_FIELDS, F.col("user_type") == "delete",
+                             "record_time")
 
 
 def gym_visits_records(gym_records: DataFrame) -> DataFrame:

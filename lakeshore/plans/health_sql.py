@@ -242,18 +242,14 @@ HEALTH_PROFILES_CTES = r"""
            t AS payload, rt, o
     FROM prof_dec WHERE coalesce(json_type(t) = 'OBJECT', false)
 ), prof_ok AS (
-    SELECT *, sum(CASE WHEN user_type = 'delete' THEN 1 ELSE 0 END)
-              OVER (PARTITION BY user_id ORDER BY rt, o ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS epoch
-    FROM prof WHERE user_id IS NOT NULL AND user_type IN ('new', 'update', 'delete')
-), prof_first AS (
-    SELECT * FROM prof_ok QUALIFY row_number() OVER (PARTITION BY user_id, payload, epoch ORDER BY rt, o) = 1
+    SELECT * FROM prof WHERE user_id IS NOT NULL AND user_type IN ('new', 'update', 'delete')
 ), prof_flag AS (
     SELECT *, user_type = 'delete' AS del,
            lag(user_type = 'delete') OVER w AS prev_del,
            (name IS DISTINCT FROM lag(name) OVER w) OR (age IS DISTINCT FROM lag(age) OVER w)
            OR (sex IS DISTINCT FROM lag(sex) OVER w) OR (city IS DISTINCT FROM lag(city) OVER w)
            OR (state IS DISTINCT FROM lag(state) OVER w) AS differs
-    FROM prof_first WINDOW w AS (PARTITION BY user_id ORDER BY rt, o)
+    FROM prof_ok WINDOW w AS (PARTITION BY user_id ORDER BY rt, o)
 ), prof_events AS (
     SELECT *, NOT del AND (prev_del IS NULL OR prev_del OR differs) AS opens,
            del AND NOT (prev_del IS NULL OR prev_del) AS closes

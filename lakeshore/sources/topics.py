@@ -23,10 +23,19 @@ def value_text() -> Column:
     return F.col("value").cast("string")
 
 
+STRICT_JSON = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"}
+
+
+def _in_braces(text: Column) -> Column:
+    """Whether nothing but white space stands outside the outer braces."""
+    return text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
+
+
 def is_json_object() -> Column:
     """True when the value is valid UTF-8 text of a JSON object."""
-    return F.coalesce(F.is_valid_utf8("value") & F.json_object_keys(value_text()).isNotNull(),
-                      F.lit(False))
+    parsed = F.from_json(value_text(), "`_any` STRING, `_corrupt_record` STRING", STRICT_JSON)
+    return F.coalesce(F.is_valid_utf8("value") & _in_braces(value_text()) & parsed.isNotNull()
+                      & parsed["_corrupt_record"].isNull(), F.lit(False))
 
 
 def as_text(records: DataFrame) -> DataFrame:
@@ -44,8 +53,8 @@ def quarantined(records: DataFrame) -> DataFrame:
 
 
 def iso_utc(c: Column) -> Column:
-    """ISO-8601 text to TIMESTAMP; text of another shape is null (fast cast path)."""
-    return c.try_cast("timestamp")
+    """ISO-8601 text with date and time to TIMESTAMP; text of another shape is null."""
+    return F.when(c.rlike(r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d"), c.try_cast("timestamp"))
 
 
 def _fields(payload: str) -> list[tuple[str, str]]:
@@ -68,13 +77,12 @@ def decode_all(records: DataFrame, payload: str) -> DataFrame:
     """
     fields = _fields(payload)
     text_schema = ", ".join(f"`{n}` STRING" for n, _ in fields) + ", `_corrupt_record` STRING"
-    parsed = F.from_json(value_text(), text_schema,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    parsed = F.from_json(value_text(), text_schema, STRICT_JSON)
     one = F.array(F.struct(value_text().alias("payload"), F.is_valid_utf8("value").alias("__utf8"),
                            parsed.alias("__p")))
     rows = records.select("topic", "partition", "offset", F.col("key").cast("string").alias("key"),
                           F.col("timestamp").alias("record_time"), F.inline(one))
-    ok = F.coalesce(F.col("__utf8") & F.ltrim(F.col("payload")).startswith("{") & F.col("__p").isNotNull()
+    ok = F.coalesce(F.col("__utf8") & _in_braces(F.col("payload")) & F.col("__p").isNotNull()
                     & F.col("__p._corrupt_record").isNull(), F.lit(False))
     typed = [F.when(ok, F.col(f"__p.`{n}`") if t.upper() == "STRING" else F.col(f"__p.`{n}`").try_cast(t))
              .alias(n) for n, t in fields]

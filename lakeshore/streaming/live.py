@@ -3,8 +3,8 @@
 * Per device and day: reading counts and maximum heart rate, in update mode.
   Each trigger emits only the groups that changed, and they are upserted into
   the target (only the touched date partitions are rewritten). The day is an
-  event-time window, so with a watermark Spark drops the state of days that
-  can no longer change; the delay is well above the lateness of the data.
+  event-time window without a watermark: readings count however late they
+  arrive, at the price of one state row per device and day.
 * Per country: line counts and quantities, in complete mode. The whole result
   (one row per country) is small and replaces the target each trigger.
 """
@@ -21,9 +21,9 @@ DEVICE_DAY_SCHEMA = "device_id bigint, readings bigint, max_heart_rate double, d
 COUNTRY_SCHEMA = "country string, lines bigint, total_quantity bigint"
 
 
-def device_daily_counts(readings: DataFrame, lateness: str = "1 day") -> DataFrame:
+def device_daily_counts(readings: DataFrame) -> DataFrame:
     """Streaming aggregate of readings per device and UTC day."""
-    return (readings.withWatermark("timestamp", lateness)
+    return (readings
             .groupBy("device_id", F.window("timestamp", "1 day").alias("day"))
             .agg(F.count(F.lit(1)).alias("readings"), F.max("heart_rate").alias("max_heart_rate"))
             .select("device_id", "readings", "max_heart_rate", F.to_date("day.start").alias("date")))

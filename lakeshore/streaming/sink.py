@@ -25,6 +25,8 @@ from pyspark.sql.types import StructType
 
 from lakeshore.streaming import fs
 
+# File streams skip files much older than the newest one unless told otherwise.
+ANY_FILE_AGE = "36500d"
 BATCH_COLUMN = "batch"
 
 
@@ -70,7 +72,7 @@ def read_appended(spark: SparkSession, table: str, schema: StructType | str) ->
 def stream_appended(spark: SparkSession, table: str, schema: StructType | str,
                     max_files: int | None = None) -> DataFrame:
     """Rows appended to a table since the reading stream's last checkpoint."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(table).drop(BATCH_COLUMN)
