@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.llm.tables import stored
+
 MIN_PAGES = 8          # pages that differ from the host's example page, before anything counts as template
 TEMPLATE_SHARE = 0.9   # of those pages, that repeat a text in its place
 MAX_CELLS = 200_000    # of one alignment table; longer lists of children are matched by their order
@@ -167,8 +169,10 @@ def host_templates(pages: DataFrame) -> DataFrame:
     Only pages that mostly differ from the example page count, so that copies of
     an article don't turn it into template.
     """
-    example = pages.groupBy("host").agg(F.min(F.struct(F.xxhash64("page_id"), "page_id"))["page_id"].alias("page_id"))
-    example = pages.join(example, ["host", "page_id"]).groupBy("host").agg(F.min("html").alias("example"))
+    # written first, so that Spark knows their size and need not shuffle the pages where they are small
+    example = stored(pages.groupBy("host").agg(F.min(F.struct(F.xxhash64("page_id"), "page_id"))["page_id"].alias("page_id")),
+                     "example-ids")
+    example = stored(pages.join(example, ["host", "page_id"]).groupBy("host").agg(F.min("html").alias("example")), "examples")
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees: dict[str, Node] = {}
@@ -206,7 +210,7 @@ def page_texts(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    templates = host_templates(pages.where("host != ''"))
+    templates = stored(host_templates(pages.where("host != ''")), "templates")
 
     def extract(texts: pa.Array, templates: pa.Array) -> pa.Array:
         return pa.array([article_text(text, set(template or ())) for text, template in
