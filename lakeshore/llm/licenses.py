@@ -72,48 +72,53 @@ class Notices:
             starts = range(0, max(1, len(terms) - WINDOW + 1), STRIDE)
             found += [(band, int(mixed(pairs[s:s + WINDOW - 1] ^ seed).min()), no, s)
                       for s in starts for band, seed in enumerate(_SEEDS)]
-        self.keys: list[tuple[np.ndarray, list[tuple[int, int]]]] = []
-        for band in range(BANDS):
-            rows = sorted((value, no, s) for b, value, no, s in found if b == band)
-            self.keys.append((np.array([x[0] for x in rows], np.uint64), [x[1:] for x in rows]))
-
-    def candidates(self, pairs: np.ndarray) -> set[tuple[int, int]]:
-        """(notice, word where it would start) for windows that share a band value."""
-        out = set()
-        for seed, (values, owners) in zip(_SEEDS, self.keys, strict=True):
+        found = np.array(found, np.uint64).reshape(-1, 4)
+        self.keys = [found[found[:, 0] == band][:, 1:] for band in range(BANDS)]
+        self.keys = [rows[np.argsort(rows[:, 0])] for rows in self.keys]
+        self.sizes = np.array([len(terms) for _, terms in self.items])
+        self.needed = np.ceil(MIN_CONTAINED * np.array([len(pairs) for pairs in self.pairs])).astype(np.int64)
+        self.any_pair = np.unique(np.concatenate(self.pairs))
+
+    def candidates(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Notices, and words where they would start, for windows that share a band value."""
+        out = []
+        for seed, rows in zip(_SEEDS, self.keys, strict=True):
             least = band_values(pairs, seed)[::STRIDE]
-            at = np.searchsorted(values, least)
-            for i in np.flatnonzero(values[at.clip(max=len(values) - 1)] == least):
-                k = int(at[i])
-                while k < len(values) and values[k] == least[i]:
-                    no, start = owners[k]
-                    out.add((no, int(i) * STRIDE - start))
-                    k += 1
-        return out
-
-    def verified(self, pairs: np.ndarray, no: int, near: int, first: int, last: int) -> tuple[int, int] | None:
-        """Span of words, within first..last, that holds enough of the notice's word pairs, if any."""
-        size = len(self.items[no][1])
-        start, end = max(first, near - WINDOW), min(last, near + size + WINDOW)
-        hits = np.flatnonzero(np.isin(pairs[start:max(start, end - 1)], self.pairs[no]))
-        if not len(hits) or len(np.unique(pairs[start + hits])) < MIN_CONTAINED * len(self.pairs[no]):
+            first = np.searchsorted(rows[:, 0], least)
+            windows = np.flatnonzero(rows[first.clip(max=len(rows) - 1), 0] == least)
+            first = first[windows]
+            times = np.searchsorted(rows[:, 0], least[windows], side="right") - first
+            owner = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
+            no, start = rows[owner, 1:].astype(np.int64).T
+            out.append(np.stack([no, np.repeat(windows, times) * STRIDE - start]))
+        return tuple(np.unique(np.concatenate(out, axis=1), axis=1))
+
+    def verified(self, pairs: np.ndarray, no: int, start: int, end: int) -> tuple[int, int] | None:
+        """Span of words, within start..end, that holds enough of the notice's word pairs, if any."""
+        hits = start + np.flatnonzero(np.isin(pairs[start:end - 1], self.pairs[no]))
+        if len(np.unique(pairs[hits])) < self.needed[no]:
             return None
-        return start + int(hits[0]), start + int(hits[-1]) + 2
+        return int(hits[0]), int(hits[-1]) + 2
 
 
 def _scan(notices: Notices, texts: list[np.ndarray]) -> list[list[tuple[int, int, str]]]:
     """Per text: (first word, end, license) of each notice found."""
     bounds = np.cumsum([0, *map(len, texts)])
-    words = np.concatenate([*texts, np.zeros(0, np.uint64)])
-    pairs = shingles(words, 2) if len(words) > 1 else np.zeros(0, np.uint64)
     out: list[set] = [set() for _ in texts]
-    for no, near in notices.candidates(pairs) if len(pairs) else ():
+    if bounds[-1] > 1:
+        pairs = shingles(np.concatenate(texts), 2)
+        no, near = notices.candidates(pairs)
+        size = notices.sizes[no]
         # a window may begin before the text that holds the notice
-        middle = min(max(0, near + len(notices.items[no][1]) // 2), len(words) - 1)
-        doc = int(np.searchsorted(bounds, middle, side="right")) - 1
-        span = notices.verified(pairs, no, near, int(bounds[doc]), int(bounds[doc + 1]))
-        if span:
-            out[doc].add((span[0] - int(bounds[doc]), span[1] - int(bounds[doc]), notices.items[no][0]))
+        doc = np.searchsorted(bounds, (near + size // 2).clip(0, bounds[-1] - 1), side="right") - 1
+        start = np.maximum(bounds[doc], near - WINDOW)
+        end = np.minimum(bounds[doc + 1], near + size + WINDOW).clip(min=start + 1)
+        # most candidates share a frequent word pair only: too few pairs of any notice are around
+        known = np.cumsum(np.append(0, np.isin(pairs, notices.any_pair)))
+        for i in np.flatnonzero(known[end - 1] - known[start] >= notices.needed[no]):
+            span = notices.verified(pairs, no[i], start[i], end[i])
+            if span:
+                out[doc[i]].add((*(span - bounds[doc[i]]).tolist(), notices.items[no[i]][0]))
     return [sorted(x) for x in out]
 
 
