@@ -9,19 +9,25 @@ documents table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm import mixing, quality_classifier
 from lakeshore.llm.decontamination import contamination
 from lakeshore.llm.ngram_join import similar_documents
 from lakeshore.llm.pii import redacted
+from lakeshore.llm.tables import stored
 from lakeshore.session import new_run_folder
 
 
-def _row_key() -> Column:
-    """doc_id, or a large number made from the text where it is null."""
-    return F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62))
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add row_key: doc_id, or a large number made from id and text where it is null or names several texts."""
+    content = F.xxhash64("text")
+    shared = stored(docs.where("doc_id is not null").groupBy(F.col("doc_id").alias("shared_id")).agg(
+        F.min(content).alias("least"), F.max(content).alias("most")).where("least != most").select("shared_id"), "shared-ids")
+    made = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(1 << 62)
+    return docs.join(shared, F.col("doc_id") == F.col("shared_id"), "left").withColumn(
+        "row_key", F.when(F.col("doc_id").isNull() | F.col("shared_id").isNotNull(), made).otherwise(F.col("doc_id"))).drop("shared_id")
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +40,7 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies; of repeated rows, one."""
-    keyed = docs.withColumn("row_key", _row_key())
+    keyed = _keyed(docs)
     found = similar_documents(keyed.select(F.col("row_key").alias("doc_id"), "text"), words=5, percent=80)
     copies = found.where("doc_id != component_id").select(F.col("doc_id").alias("row_key"))
     return keyed.join(copies, "row_key", "left_anti").dropDuplicates(["row_key"]).select(docs.columns)
@@ -57,10 +63,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The last copy of one document per source may be cut to the words missing.
     """
-    keyed = docs.withColumn("row_key", _row_key())
+    keyed = _keyed(docs.select("doc_id", "text", "lang", "source"))
     sizes = mixing.document_sizes(keyed.select(F.col("row_key").alias("doc_id"), "source", "text"))
-    taken = mixing.mixed(sizes, mixing.cycled_weights(sizes)).where("taken > 0").select(
-        F.col("doc_id").alias("row_key"), "size", "taken").dropDuplicates(["row_key"])
+    taken = mixing.mixed(sizes, mixing.cycled_weights(sizes)).where("taken > 0").groupBy(
+        F.col("doc_id").alias("row_key")).agg(F.max("size").alias("size"), F.max("taken").alias("taken"))
     copies = keyed.join(taken, "row_key").withColumn("copy", F.explode(F.sequence(
         F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
     words = F.least("size", F.col("taken") - (F.col("copy") - 1) * F.col("size"))
