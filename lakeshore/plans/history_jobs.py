@@ -25,19 +25,21 @@ DEFAULT_TIME = "2022-01-01T00:00:00Z"
 RETENTION_SECONDS = 7 * 24 * 3600
 
 
-def file_versions(silver: DataFrame) -> DataFrame:
+def file_versions(landed: DataFrame) -> DataFrame:
     """Version number of each landed file: its rank in (arrival, path) order.
 
+    A file without a valid line has a version too, one that changes nothing.
+
     One row per file, so the window over all files sees metadata-sized input.
     """
-    files = silver.select("_arrived_at", "_source_file").distinct()
+    files = landed.select("_arrived_at", "_source_file").distinct()
     w = Window.orderBy("_arrived_at", "_source_file")
     return files.withColumn("_version", F.row_number().over(w).cast("bigint"))
 
 
-def history_rows(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
+def history_rows(landed: DataFrame, silver: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(change rows, version log) of the fact, one version per file."""
-    versions = file_versions(silver)
+    versions = file_versions(landed)
     tagged = silver.join(versions, ["_arrived_at", "_source_file"])
     won = latest(tagged, retail.INVOICE_KEY + ["_version"], desc_nulls_lowest(retail.INVOICE_TIEBREAK))
     rows = won.select(*retail.INVOICE_KEY, *HISTORY_PAYLOAD, F.col("_arrived_at").alias("_committed_at"),
@@ -49,9 +51,9 @@ def history_rows(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def build_history(spark: SparkSession, data_dir: str, name: str = "invoice_history") -> HistoryTable:
     configure(spark)
-    silver = retail.batch_layers(spark, data_dir)["invoice_silver"]
+    layers = retail.batch_layers(spark, data_dir)
     h = HistoryTable(spark, new_run_folder(spark, name), retail.INVOICE_KEY, HISTORY_PAYLOAD)
-    rows, log = history_rows(silver)
+    rows, log = history_rows(layers["invoice_bronze"], layers["invoice_silver"])
     h.append_versions(rows, log)
     return h
 

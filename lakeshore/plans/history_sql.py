@@ -10,7 +10,7 @@ from lakeshore.plans.retail_sql import RETAIL_BASE_CTES
 HISTORY_CTES = RETAIL_BASE_CTES + """
 , files AS (
     SELECT arrived_at, source_file, row_number() OVER (ORDER BY arrived_at, source_file) AS v
-    FROM (SELECT DISTINCT arrived_at, source_file FROM inv_silver)
+    FROM (SELECT DISTINCT arrived_at, source_file FROM invoice_files)
 ), nv AS (SELECT max(v) AS n, CAST(ceil(max(v) / 2) AS BIGINT) AS half FROM files)
 , hist AS (
     SELECT s.*, f.v AS _version FROM inv_silver s JOIN files f USING (arrived_at, source_file)

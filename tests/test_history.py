@@ -85,3 +85,14 @@ def test_soft_delete_purge_gives_same_rows(spark, sf0001, tmp_path):
     after = spark.read.parquet(table)
     assert after.where(F.col("customer_id") == 12346).count() == 0
     assert state(after.select(*retail.INVOICE_KEY)) == seen
+
+
+def test_file_without_valid_lines_has_a_version(spark):
+    landed = spark.sql("SELECT * FROM VALUES ('a', timestamp'2024-01-01'), ('b', timestamp'2024-01-02'), "
+                       "('b', timestamp'2024-01-02'), ('c', timestamp'2024-01-03') t(_source_file, _arrived_at)")
+    silver = landed.where("_source_file != 'b'").selectExpr(
+        "*", "1 AS invoice_no", "'x' AS stock_code", "date'2024-01-01' AS invoice_date", "2 AS quantity", "1.5D AS unit_price",
+        "7 AS customer_id", "'Malta' AS country", "'cup' AS description")
+    rows, log = hj.history_rows(landed, silver)
+    assert sorted(r["_version"] for r in rows.collect()) == [1, 3]
+    assert sorted((r["_version"], r["source_file"]) for r in log.collect()) == [(1, "a"), (2, "b"), (3, "c")]
