@@ -36,10 +36,13 @@ def read_csv_text(spark: SparkSession, paths: Sequence[str], columns: Sequence[s
     """Rows of CSV files sharing one header, every field as text.
 
     Adds `_file_path` and `_file_modification_time` from the file metadata.
+    The metadata hold the path in URL form; `_file_path` is the plain one. A
+    plus sign stands for itself there, so it is kept from being decoded.
     """
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     df = spark.read.options(**CSV_OPTIONS).schema(string_schema(columns)).csv(list(paths))
     return df.select(*[blank_to_null(F.col(f"`{c}`")).alias(c) for c in columns],
-                     F.col("_metadata.file_path").alias("_file_path"),
+                     path.alias("_file_path"),
                      F.col("_metadata.file_modification_time").alias("_file_modification_time"))
 
 
