@@ -17,6 +17,15 @@ from lakeshore.llm.spans import find_spans, let, replace_spans, spans_text, unma
 ACCEPT_SCORE = 0.5
 NEARBY_BONUS = 0.3
 
+#: Length of bank account numbers (IBAN): country codes.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
 _BYTE_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 
@@ -29,6 +38,16 @@ def _card(match: Column) -> Column:
     return F.length(digits).between(13, 19) & F.call_function("luhn_check", digits)
 
 
+def _iban_pattern() -> str:
+    """Numbers as long as their country's are, so that a word behind one is never taken for its end."""
+    shapes = []
+    for length, codes in IBAN_COUNTRIES.items():
+        groups, rest = divmod(length - 4, 4)
+        last = f" ?[A-Z0-9]{{{rest}}}" if rest else ""
+        shapes.append(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}}{last}")
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(shapes)})(?![A-Za-z0-9])"
+
+
 def _iban(match: Column) -> Column:
     """Mod-97 check: the first four characters go last, letters count from 10."""
     plain = F.replace(match, F.lit(" "), F.lit(""))
@@ -36,7 +55,7 @@ def _iban(match: Column) -> Column:
     value = lambda c: F.ascii(c) - F.when(F.ascii(c) >= 65, 55).otherwise(48)
     rest = F.aggregate(F.split(moved, ""), F.lit(0), lambda a, c: F.when(c == "", a).otherwise(
         (a * F.when(F.ascii(c) >= 65, 100).otherwise(10) + value(c)) % 97))
-    return F.length(plain).between(15, 34) & (rest == 1)
+    return rest == 1
 
 
 #: kind: pattern, test of a match, score of a match that passes, words nearby that raise it.
@@ -48,8 +67,7 @@ KINDS = {
            lambda m: m.rlike(rf"^{_BYTE_PART}(?:\.{_BYTE_PART}){{3}}$"), 0.6, r"\bip\b|address|host|server"),
     "card": (r"(?<![0-9])[0-9](?:[ -]?+[0-9]){12,}+", _card, 0.7, "card|visa|credit|payment"),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: F.length(_digits(m)).between(9, 15), 0.7, "phone|call|tel|mobile"),
-    "iban": (r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-             _iban, 0.8, "iban|bank|account"),
+    "iban": (_iban_pattern(), _iban, 0.8, "iban|bank|account"),
     "local_phone": (r"(?<![0-9)+])(?<!\+[0-9]{1,3} ?)\([0-9]{3}\) [0-9]{3}-[0-9]{4}(?![0-9-])", lambda m: F.lit(True), 0.5,
                     "phone|call|tel|mobile"),
     "identity": (r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda m: F.lit(True), 0.3,
