@@ -31,9 +31,13 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "d
           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 NOISE = {"nav", "footer", "aside", "form", "button", "select", "head", "svg", "object", "menu", "dialog", *RAW}
 ARTICLE = {"article", "main"}
-NOISE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|side-bar|comments?|respond|cookies?|consent|notice|"
-    r"alert|popup|modal|newsletter|subscribe|related|share|sharing|social|breadcrumbs?|menu|nav\w*|footer|masthead)(?:$|[\s_-])", re.I)
+#: Whole class names and ids; names that only mention such a part, as no-sidebar or has-comments do, say nothing.
+NOISE_NAMES = re.compile(
+    r"(?:(?:site|page|main|global|top|bottom|primary|secondary|post|article|blog|social|cookie|mobile)[_-])?"
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|side-?bar|comments?|respond|cookies?|consent|notice|alert|popup|modal|"
+    r"newsletter|subscribe|related|share|sharing|social|breadcrumbs?|menu|nav|navbar|navigation|footer|masthead)"
+    r"(?:[_-](?:area|bar|box|buttons?|form|icons?|inner|items?|links?|list|menu|nav|notice|banner|popup|modal|consent|posts?|"
+    r"articles?|section|slot|top|bottom|unit|widgets?|wrap|wrapper|container|[0-9]+))*", re.I)
 NOISE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "alert", "dialog"}
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>?", re.S)
@@ -42,36 +46,61 @@ _ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?", re.I) for tag in RAW}
 
 
 class Node:
-    """An element, or a block of text (tag "#")."""
+    """An element, or a block of text (tag "#"), with the length of the text in it.
 
-    __slots__ = ("tag", "children", "text", "noise", "article")
+    `article` is the outermost article or main element around it, if any.
+    """
+
+    __slots__ = ("tag", "children", "text", "noise", "named", "article", "chars")
 
-    def __init__(self, tag: str, noise: bool, article: bool, text: str = "") -> None:
-        self.tag, self.noise, self.article, self.text, self.children = tag, noise, article, text, []
+    def __init__(self, tag: str, inside: Node | None = None, text: str = "") -> None:
+        self.tag, self.text, self.children, self.chars = tag, text, [], len(text)
+        self.noise = self.named = False
+        self.article = inside.article if inside else None
+        if tag in ARTICLE and self.article is None:
+            self.article = self
 
 
-def _is_noise(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in NOISE or tag == "header" and not in_article:
-        return True
+def _named_noise(tag: str, attributes: str) -> bool:
+    """Whether class, id or role call an element noise."""
     if tag in ("body", "html") or tag in ARTICLE or not attributes:
         return False
     for name, *values in _ATTRIBUTE.findall(attributes):
         value = "".join(values)
-        if value.lower() in NOISE_ROLES if name.lower() == "role" else NOISE_WORDS.search(value):
+        if value.lower() in NOISE_ROLES if name.lower() == "role" else any(map(NOISE_NAMES.fullmatch, value.split())):
             return True
     return False
 
 
+def _without_noise(nodes: list[Node]) -> None:
+    """Take noise out of a tree, given its nodes with parents first.
+
+    An element that holds an article, or most of the page's text, is none whatever its name.
+    """
+    holders = set()
+    for node in reversed(nodes):
+        node.children = [x for x in node.children if not x.noise]
+        node.chars += sum(x.chars for x in node.children)
+        if node.tag in ARTICLE or any(x in holders for x in node.children):
+            holders.add(node)
+    for node in nodes:
+        node.children = [x for x in node.children if not x.named or x in holders or 2 * x.chars > nodes[0].chars]
+
+
 def parse(page: str) -> Node:
-    """The tree of a page; its leaves are the blocks of text, decoded, with single spaces."""
-    root = Node("html", False, False)
-    stack, words, at = [root], [], 0
+    """The tree of a page without noise; its leaves are the blocks of text, decoded, with single spaces."""
+    root = Node("html")
+    stack, nodes, words, at = [root], [root], [], 0
+
+    def add(node: Node) -> None:
+        stack[-1].children.append(node)
+        nodes.append(node)
 
     def close_block() -> None:
         text = " ".join("".join(words).split())
         words.clear()
         if text:
-            stack[-1].children.append(Node("#", stack[-1].noise, stack[-1].article, text))
+            add(Node("#", stack[-1], text))
 
     while at < len(page):
         m = _TAG.search(page, at)
@@ -82,10 +111,12 @@ def parse(page: str) -> Node:
         tag = (m[2] or "").lower()
         if not tag:
             continue
+        named = not m[1] and _named_noise(tag, m[3])
         if tag in INLINE:
             if tag == "br":
                 words.append(" ")
-            if not _ATTRIBUTE.search(m[3]) or m[1] or not _is_noise(tag, m[3], stack[-1].article):
+            # inline elements are part of their block, but for noise, which ends with its own closing tag
+            if tag in VOID or not named and stack[-1].tag != tag:
                 continue
         close_block()
         if m[1]:
@@ -99,14 +130,16 @@ def parse(page: str) -> Node:
             end = _ENDS[tag].search(page, at)
             at = end.end() if end else len(page)
         elif tag not in VOID:
-            if stack[-1].tag == "p" or tag in ("li", "td", "th", "tr", "dt", "dd", "option") and stack[-1].tag == tag:
+            if tag not in INLINE and (
+                    stack[-1].tag == "p" or tag in ("li", "td", "th", "tr", "dt", "dd", "option") and stack[-1].tag == tag):
                 stack.pop()
-            inside = stack[-1]
-            node = Node(tag, inside.noise or _is_noise(tag, m[3], inside.article), inside.article or tag in ARTICLE)
-            inside.children.append(node)
+            node = Node(tag, stack[-1])
+            node.noise, node.named = tag in NOISE or tag == "header" and stack[-1].article is None, named
+            add(node)
             stack.append(node)
     words.append(html.unescape(page[at:]))
     close_block()
+    _without_noise(nodes)
     return root
 
 
