@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -189,11 +190,17 @@ def text_key(text: str) -> int:
 
 
 def article_text(page: str, template: set[int]) -> str:
-    """The page's content: what lies outside of noise and template, in the article element if there is one."""
-    found = [x for x in blocks(parse(page)) if not x.noise]
-    if any(x.article for x in found):
+    """The page's content: what lies outside of noise and template.
+
+    If one article or main element holds most of that, text outside of such elements is left out.
+    """
+    found = [x for x in blocks(parse(page)) if not template or text_key(x.text) not in template]
+    chars = Counter()
+    for x in found:
+        chars[x.article] += x.chars
+    if any(article and 2 * n > chars.total() for article, n in chars.items()):
         found = [x for x in found if x.article]
-    return "\n\n".join(x.text for x in found if not template or text_key(x.text) not in template)
+    return "\n\n".join(x.text for x in found)
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
