@@ -16,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,9 @@ from lakeshore.llm.tables import stored
 
 MIN_PAGES = 8          # pages that differ from the host's example page, before anything counts as template
 TEMPLATE_SHARE = 0.9   # of those pages, that repeat a text in its place
-MAX_CELLS = 200_000    # of one alignment table; longer lists of children are matched by their order
+TABLE_CELLS = 1 << 18    # of one alignment table
+MAX_KNOWN = 1 << 20      # scores kept of pairs of shapes
+NODE = 1 << 24           # weight of a matched node; equal content weighs 1 and only decides between equally good matches
 
 RAW = ("script", "style", "textarea", "title", "noscript", "iframe", "template")
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -52,7 +55,7 @@ class Node:
     `article` is the outermost article or main element around it, if any.
     """
 
-    __slots__ = ("tag", "children", "text", "noise", "named", "article", "chars")
+    __slots__ = ("tag", "children", "text", "noise", "named", "article", "chars", "shape", "content", "size")
 
     def __init__(self, tag: str, inside: Node | None = None, text: str = "") -> None:
         self.tag, self.text, self.children, self.chars = tag, text, [], len(text)
@@ -155,33 +158,117 @@ def blocks(node: Node) -> list[Node]:
     return out
 
 
-def matched(a: Node, b: Node) -> list[tuple[Node, Node]]:
-    """Pairs of text blocks that simple tree matching of two trees puts in the same place."""
-    out, left = [], [(a, b)]
-    while left:
-        a, b = left.pop()
-        if a.tag == "#":
-            out.append((a, b))
-            continue
-        xs, ys = a.children, b.children
-        if len(xs) * len(ys) > MAX_CELLS or [x.tag for x in xs] == [y.tag for y in ys]:
-            left += [(x, y) for x, y in zip(xs, ys) if x.tag == y.tag]
-            continue
-        best = [[0] * (len(ys) + 1) for _ in range(len(xs) + 1)]
+def measured(root: Node) -> Node:
+    """Give each node of a tree its size, and hashes of its shape (tags only) and of its content."""
+    nodes = [root]
+    for node in nodes:
+        nodes.extend(node.children)
+    for node in reversed(nodes):
+        node.size = 1 + sum(x.size for x in node.children)
+        node.shape = hash((node.tag, *(x.shape for x in node.children)))
+        node.content = hash((node.tag, node.text, *(x.content for x in node.children)))
+    return root
+
+
+class Matcher:
+    """Simple tree matching: the most nodes that two trees have in common, in the same order and under the same parents.
+
+    How well two subtrees match depends on their shapes only and is kept for
+    the next pages. Among equally good matches, those with equal content win.
+    """
+
+    def __init__(self) -> None:
+        self.known: dict[tuple[int, int], int] = {}
+
+    def _score(self, x: Node, y: Node) -> int:
+        return 0 if x.tag != y.tag else x.size if x.shape == y.shape else self.known[x.shape, y.shape]
+
+    def _learn(self, xs: list[Node], ys: list[Node]) -> None:
+        """Work out the scores of all pairs of xs and ys, those of their children first."""
+        def unknown(xs: list[Node], ys: list[Node]) -> list[tuple[Node, Node]]:
+            xs, ys = {x.shape: x for x in xs}.values(), {y.shape: y for y in ys}.values()
+            return [(x, y) for x in xs for y in ys if x.tag == y.tag and x.shape != y.shape and (x.shape, y.shape) not in self.known]
+
+        left = unknown(xs, ys)
+        while left:
+            x, y = left[-1]
+            head, tail = _equal_ends([c.shape for c in x.children], [c.shape for c in y.children])
+            a, b = x.children[head:len(x.children) - tail], y.children[head:len(y.children) - tail]
+            deeper = unknown(a, b)
+            if deeper:
+                left += deeper
+                continue
+            ends = sum(c.size for c in x.children) - sum(c.size for c in a)
+            self.known[x.shape, y.shape] = 1 + ends + (int(self._rows(a, b, False)[-1]) // NODE if a and b else 0)
+            left.pop()
+
+    def _rows(self, xs: list[Node], ys: list[Node], table: bool) -> np.ndarray:
+        """Best scores of the first i of xs with the first j of ys: for all i as a table, or for all of xs."""
+        shapes = {y.shape: y for y in ys}
+        place = {shape: i for i, shape in enumerate(shapes)}
+        of = np.array([place[y.shape] for y in ys])
+        content = np.array([y.content for y in ys], np.int64)
+        contents = {y.content for y in ys}
+        scores: dict[int, np.ndarray] = {}
+        rows = np.zeros((len(xs) + 1 if table else 2, len(ys) + 1), np.int64)
         for i, x in enumerate(xs):
-            for j, y in enumerate(ys):
-                same = best[i][j] + 1 + min(len(x.children), len(y.children)) if x.tag == y.tag else 0
-                best[i + 1][j + 1] = max(same, best[i][j + 1], best[i + 1][j])
-        i, j = len(xs), len(ys)
-        while i and j:
-            if best[i][j] == best[i - 1][j]:
-                i -= 1
-            elif best[i][j] == best[i][j - 1]:
-                j -= 1
+            old, new = (rows[i], rows[i + 1]) if table else (rows[i % 2], rows[1 - i % 2])
+            if x.shape not in scores:
+                scores[x.shape] = np.array([self._score(x, y) * NODE for y in shapes.values()], np.int64)[of]
+            pairs = old[:-1] + scores[x.shape]
+            if x.content in contents:
+                pairs += content == x.content
+            np.maximum.accumulate(np.maximum(old[1:], pairs, out=pairs), out=new[1:])
+        return rows if table else rows[len(xs) % 2]
+
+    def _aligned(self, xs: list[Node], ys: list[Node]) -> list[tuple[Node, Node]]:
+        """The pairs of children in the best alignment; long lists are halved until their table is small."""
+        out, left = [], [(xs, ys)]
+        while left:
+            xs, ys = left.pop()
+            head, tail = _equal_ends([x.content for x in xs], [y.content for y in ys])
+            out += zip(xs[:head], ys[:head])
+            out += zip(xs[len(xs) - tail:], ys[len(ys) - tail:])
+            xs, ys = xs[head:len(xs) - tail], ys[head:len(ys) - tail]
+            if not xs or not ys:
+                continue
+            self._learn(xs, ys)
+            if len(xs) > 1 and len(xs) * len(ys) > TABLE_CELLS:
+                half = len(xs) // 2
+                before, behind = self._rows(xs[:half], ys, False), self._rows(xs[half:][::-1], ys[::-1], False)
+                at = int(np.argmax(before + behind[::-1]))
+                left += [(xs[:half], ys[:at]), (xs[half:], ys[at:])]
+                continue
+            best, i, j = self._rows(xs, ys, True), len(xs), len(ys)
+            while i and j:
+                if best[i, j] == best[i - 1, j]:
+                    i -= 1
+                elif best[i, j] == best[i, j - 1]:
+                    j -= 1
+                else:
+                    i, j = i - 1, j - 1
+                    out.append((xs[i], ys[j]))
+        return out
+
+    def matched(self, a: Node, b: Node) -> list[tuple[Node, Node]]:
+        """Pairs of text blocks that the match of two measured trees puts in the same place."""
+        if len(self.known) > MAX_KNOWN:
+            self.known.clear()
+        out, left = [], [(a, b)]
+        while left:
+            a, b = left.pop()
+            if a.tag == "#":
+                out.append((a, b))
             else:
-                i, j = i - 1, j - 1
-                left.append((xs[i], ys[j]))
-    return out
+                left += self._aligned(a.children, b.children)
+        return out
+
+
+def _equal_ends(xs: list[int], ys: list[int]) -> tuple[int, int]:
+    """How many items two lists share at their start, and of the others at their end."""
+    most = min(len(xs), len(ys))
+    head = next((i for i in range(most) if xs[i] != ys[i]), most)
+    return head, next((i for i in range(most - head) if xs[-1 - i] != ys[-1 - i]), most - head)
 
 
 def text_key(text: str) -> int:
@@ -216,14 +303,15 @@ def host_templates(pages: DataFrame) -> DataFrame:
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees: dict[str, Node] = {}
+        matcher = Matcher()
         for batch in batches:
             counts: dict[tuple[str, int], list[int]] = {}
             for host, page, example in zip(*(x.to_pylist() for x in batch.columns), strict=True):
                 if host not in trees:
                     if len(trees) > 100:
                         trees.clear()
-                    trees[host] = parse(example)
-                pairs = [(a.text, a.text == b.text) for a, b in matched(trees[host], parse(page)) if not a.noise]
+                    trees[host] = measured(parse(example))
+                pairs = [(a.text, a.text == b.text) for a, b in matcher.matched(trees[host], measured(parse(page))) if not a.noise]
                 if 2 * sum(len(text) for text, same in pairs if same) > sum(len(text) for text, _ in pairs):
                     continue
                 for text, same in pairs:
