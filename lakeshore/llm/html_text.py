@@ -1,9 +1,9 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a wrapper. Every page's tree is aligned with that of
-one page of its host by simple tree matching, and for each text of that page it
-is counted how many others say the same in the same place. What nearly all of
-them repeat is template; what varies is content. Elements that never hold an
+Pages of one host share a wrapper. Every page's tree is aligned with those of
+a few pages of the same layout by simple tree matching, and for each text of
+these it is counted how many others say the same in the same place. What nearly
+all of them repeat is template; what varies is content. Elements that never hold an
 article, such as menus and forms, are left out on any page, so that a host with
 a single page works as well.
 """
@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from lakeshore.llm.tables import stored
 
-MIN_PAGES = 8          # pages that differ from the host's example page, before anything counts as template
-TEMPLATE_SHARE = 0.9   # of those pages, that repeat a text in its place
+MIN_PAGES = 8            # different pages that hold a place, before anything there counts as template
+TEMPLATE_SHARE = 0.9     # of those pages, that repeat a text in its place
+EXAMPLES = 3             # pages of a layout that all others are compared with
 TABLE_CELLS = 1 << 18    # of one alignment table
 MAX_KNOWN = 1 << 20      # scores kept of pairs of shapes
 NODE = 1 << 24           # weight of a matched node; equal content weighs 1 and only decides between equally good matches
@@ -290,42 +291,64 @@ def article_text(page: str, template: set[int]) -> str:
     return "\n\n".join(x.text for x in found)
 
 
+def _examples(pages: DataFrame, keys: list[str], least: int) -> DataFrame:
+    """Up to EXAMPLES different pages of each group of `least` pages or more."""
+    # written first, so that Spark knows their size and need not shuffle the pages where they are small
+    page = F.xxhash64("html")
+    picked = pages.groupBy(*keys, F.pmod(page, F.lit(EXAMPLES)).alias("part")).agg(
+        F.min(page).alias("page"), F.count("*").alias("n")).groupBy(*keys).agg(
+        F.collect_list("page").alias("picked"), F.sum("n").alias("n")).where(F.col("n") >= least)
+    picked = stored(picked.select(*keys, F.explode("picked").alias("page")), "example-ids")
+    return stored(pages.withColumn("page", page).join(picked, [*keys, "page"]).groupBy(*keys, "page").agg(
+        F.min("html").alias("html")).groupBy(*keys).agg(F.sort_array(F.collect_list("html")).alias("examples")), "examples")
+
+
 def host_templates(pages: DataFrame) -> DataFrame:
-    """host and template: hashes of the texts that the pages of a host (host, page_id, html) have in common.
+    """host and template: hashes of the texts that the pages of a host (host, html) have in common.
 
-    Only pages that mostly differ from the example page count, so that copies of
-    an article don't turn it into template.
+    Pages are compared with examples of their own layout, or of the whole host
+    where few pages share it. Pages with the same content count once, so that
+    copies of an article don't turn it into template.
     """
-    # written first, so that Spark knows their size and need not shuffle the pages where they are small
-    example = stored(pages.groupBy("host").agg(F.min(F.struct(F.xxhash64("page_id"), "page_id"))["page_id"].alias("page_id")),
-                     "example-ids")
-    example = stored(pages.join(example, ["host", "page_id"]).groupBy("host").agg(F.min("html").alias("example")), "examples")
+    # a layout is the set of class names on the page's larger elements, without numbers
+    names = F.regexp_extract_all("html", F.lit(r"(?i)<(?:body|main|article|section|div|table)\b[^>]*?\sclass\s*=\s*[\"']?([^\"'>]*)"), 1)
+    pages = pages.select("host", "html", F.xxhash64(F.array_sort(F.array_distinct(F.transform(
+        names, lambda x: F.regexp_replace(x, "[0-9]+", ""))))).alias("layout"))
+    own = _examples(pages, ["host", "layout"], MIN_PAGES + 1)
+    common = _examples(pages, ["host"], MIN_PAGES + 1).withColumnRenamed("examples", "common")
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees: dict[str, Node] = {}
+        trees: dict[tuple[str, int | None], list[Node]] = {}
         matcher = Matcher()
         for batch in batches:
-            counts: dict[tuple[str, int], list[int]] = {}
-            for host, page, example in zip(*(x.to_pylist() for x in batch.columns), strict=True):
-                if host not in trees:
+            rows = []
+            hosts, layouts, pages, examples = batch.columns
+            for i, key in enumerate(zip(hosts.to_pylist(), layouts.to_pylist(), strict=True)):
+                if key not in trees:
                     if len(trees) > 100:
                         trees.clear()
-                    trees[host] = measured(parse(example))
-                pairs = [(a.text, a.text == b.text) for a, b in matcher.matched(trees[host], measured(parse(page))) if not a.noise]
-                if 2 * sum(len(text) for text, same in pairs if same) > sum(len(text) for text, _ in pairs):
-                    continue
-                for text, same in pairs:
-                    count = counts.setdefault((host, text_key(text)), [0, 0])
-                    count[0] += 1
-                    count[1] += same
-            yield pa.RecordBatch.from_pydict({"host": [x[0] for x in counts], "text": [x[1] for x in counts],
-                                              "seen": [x[0] for x in counts.values()], "same": [x[1] for x in counts.values()]},
-                                             schema)
-
-    schema = pa.schema([("host", pa.string()), ("text", pa.int64()), ("seen", pa.int64()), ("same", pa.int64())])
-    counted = pages.select("host", "html").join(example, "host").select("host", "html", "example").mapInArrow(
-        votes, "host string, text bigint, seen bigint, same bigint").groupBy("host", "text").agg(
-        F.sum("seen").alias("seen"), F.sum("same").alias("same"))
+                    trees[key] = [measured(parse(x)) for x in examples[i].as_py()]
+                page = measured(parse(pages[i].as_py()))
+                texts: dict[int, bool] = {}
+                for example in trees[key]:
+                    if example.content != page.content:
+                        for a, b in matcher.matched(example, page):
+                            text = text_key(a.text)
+                            texts[text] = texts.get(text, False) or a.text == b.text
+                content = text_key("\n".join(x.text for x in blocks(page)))
+                rows.append((*key, content, [x for x, same in texts.items() if same], [x for x, same in texts.items() if not same]))
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), kinds, strict=True)],
+                                             names=["host", "layout", "content", "same", "other"])
+
+    kinds = [pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+    voted = pages.join(common, "host").join(own, ["host", "layout"], "left").select(
+        "host", F.when(F.col("examples").isNotNull(), F.col("layout")).alias("layout"), "html",
+        F.coalesce("examples", "common").alias("examples")).mapInArrow(
+        votes, "host string, layout bigint, content bigint, same array<bigint>, other array<bigint>").groupBy(
+        "host", "layout", "content").agg(F.min(F.struct("same", "other")).alias("texts"))
+    each = lambda name, same: F.transform(f"texts.{name}", lambda x: F.struct(x.alias("text"), F.lit(same).alias("same")))
+    counted = voted.select("host", "layout", F.explode(F.concat(each("same", 1), each("other", 0))).alias("x")).groupBy(
+        "host", "layout", "x.text").agg(F.count("*").alias("seen"), F.sum("x.same").alias("same"))
     return counted.where((F.col("seen") >= MIN_PAGES) & (F.col("same") >= TEMPLATE_SHARE * F.col("seen"))).groupBy(
         "host").agg(F.collect_set("text").alias("template"))
 
