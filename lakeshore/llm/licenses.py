@@ -3,7 +3,9 @@
 Texts and notices are cut into overlapping windows of a few words, and each
 window gets MinHash values of its word pairs. A text window that agrees with a
 notice window in any band retrieves the notice, which then counts only if the
-text around holds almost all of its word pairs. Bands have one value each and
+text around holds almost all of its word pairs, and each of those that set it
+apart from other licenses' notices, such as name and version. A match that a
+better one in the same place explains does not count. Bands have one value each and
 there are BANDS of them: a window that holds a whole short notice has a Jaccard
 similarity of at least 0.5 with it and is missed with a chance of 0.5^BANDS.
 """
@@ -36,7 +38,17 @@ NOTICES = {
     "GPL-3.0": ["licensed under the GNU General Public License, version 3",
                 "under the terms of the GNU General Public License as published by the Free Software Foundation, "
                 "either version 3 of the License, or (at your option) any later version"],
-    "GPL-2.0": ["under the terms of the GNU General Public License as published by the Free Software Foundation; "
+    "LGPL-3.0": ["licensed under the GNU Lesser General Public License, version 3",
+                 "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, "
+                 "either version 3 of the License, or (at your option) any later version"],
+    "LGPL-2.1": ["licensed under the GNU Lesser General Public License, version 2.1",
+                 "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; "
+                 "either version 2.1 of the License, or (at your option) any later version"],
+    "AGPL-3.0": ["licensed under the GNU Affero General Public License, version 3",
+                 "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, "
+                 "either version 3 of the License, or (at your option) any later version"],
+    "GPL-2.0": ["licensed under the GNU General Public License, version 2",
+                "under the terms of the GNU General Public License as published by the Free Software Foundation; "
                 "either version 2 of the License, or (at your option) any later version"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met"],
@@ -77,8 +89,15 @@ class Notices:
         self.keys = [rows[np.argsort(rows[:, 0])] for rows in self.keys]
         self.sizes = np.array([len(terms) for _, terms in self.items])
         self.needed = np.ceil(MIN_CONTAINED * np.array([len(pairs) for pairs in self.pairs])).astype(np.int64)
+        self.telling = [self._telling(no) for no in range(len(self.items))]
         self.any_pair = np.unique(np.concatenate(self.pairs))
 
+    def _telling(self, no: int) -> np.ndarray:
+        """The notice's word pairs that a similar notice of another license lacks."""
+        own = self.pairs[no]
+        lacking = [np.setdiff1d(own, pairs) for (name, _), pairs in zip(self.items, self.pairs, strict=True) if name != self.items[no][0]]
+        return np.unique(np.concatenate([own[:0], *(x for x in lacking if 2 * len(x) <= len(own))]))
+
     def candidates(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Notices, and words where they would start, for windows that share a band value."""
         out = []
@@ -93,18 +112,28 @@ class Notices:
             out.append(np.stack([no, np.repeat(windows, times) * STRIDE - start]))
         return tuple(np.unique(np.concatenate(out, axis=1), axis=1))
 
-    def verified(self, pairs: np.ndarray, no: int, start: int, end: int) -> tuple[int, int] | None:
-        """Span of words, within start..end, that holds enough of the notice's word pairs, if any."""
+    def verified(self, pairs: np.ndarray, no: int, start: int, end: int) -> tuple[int, int, np.ndarray] | None:
+        """Span of words, within start..end, that holds enough of the notice's word pairs, if any, and these pairs."""
         hits = start + np.flatnonzero(np.isin(pairs[start:end - 1], self.pairs[no]))
-        if len(np.unique(pairs[hits])) < self.needed[no]:
+        held = np.unique(pairs[hits])
+        if len(held) < self.needed[no] or not np.isin(self.telling[no], held).all():
             return None
-        return int(hits[0]), int(hits[-1]) + 2
+        return int(hits[0]), int(hits[-1]) + 2, held
+
+    def best(self, found: dict[tuple[int, int, int], np.ndarray]) -> list[tuple[int, int, str]]:
+        """The matches (first word, end, notice) of a text, without those that lie in a better one and hold no pair that it lacks."""
+        kept: list[tuple[int, int, int]] = []
+        for a, b, no in sorted(found, key=lambda x: (-len(found[x]) / len(self.pairs[x[2]]), -len(found[x]), x)):
+            held = found[a, b, no]
+            if not any(c <= a and b <= d and np.isin(held, self.pairs[other]).all() for c, d, other in kept):
+                kept.append((a, b, no))
+        return sorted({(a, b, self.items[no][0]) for a, b, no in kept})
 
 
 def _scan(notices: Notices, texts: list[np.ndarray]) -> list[list[tuple[int, int, str]]]:
     """Per text: (first word, end, license) of each notice found."""
     bounds = np.cumsum([0, *map(len, texts)])
-    out: list[set] = [set() for _ in texts]
+    out: list[dict] = [{} for _ in texts]
     if bounds[-1] > 1:
         pairs = shingles(np.concatenate(texts), 2)
         no, near = notices.candidates(pairs)
@@ -118,8 +147,9 @@ def _scan(notices: Notices, texts: list[np.ndarray]) -> list[list[tuple[int, int
         for i in np.flatnonzero(known[end - 1] - known[start] >= notices.needed[no]):
             span = notices.verified(pairs, no[i], start[i], end[i])
             if span:
-                out[doc[i]].add((*(span - bounds[doc[i]]).tolist(), notices.items[no[i]][0]))
-    return [sorted(x) for x in out]
+                first, last, held = span
+                out[doc[i]][int(first - bounds[doc[i]]), int(last - bounds[doc[i]]), int(no[i])] = held
+    return [notices.best(x) for x in out]
 
 
 def license_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES) -> DataFrame:
