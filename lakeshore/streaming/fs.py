@@ -7,6 +7,8 @@ commit markers) and read CSV headers. These helpers go through Hadoop's
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +23,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
+def literal_pattern(name: str) -> str:
+    """A file name pattern that only matches the name itself."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", name)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, replacing it atomically by rename."""
     fs, p = _fs_and_path(spark, path)

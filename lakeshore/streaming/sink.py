@@ -58,6 +58,18 @@ def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
+def file_source(spark: SparkSession, table: str) -> tuple[str, str | None]:
+    """Folder and file name pattern by which a stream finds the files of a table.
+
+    File streams read folders only; a table that is one file is found in its
+    folder by its name.
+    """
+    if fs.is_folder(spark, table):
+        return table, None
+    folder, name = table.rsplit("/", 1)
+    return folder, fs.literal_pattern(name)
+
+
 def has_rows(spark: SparkSession, table: str) -> bool:
     return any(d.startswith(f"{BATCH_COLUMN}=") for d in fs.list_dirs(spark, table))
 
