@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,8 @@ NODE = 1 << 24           # weight of a matched node; equal content weighs 1 and
 RAW = ("script", "style", "textarea", "title", "noscript", "iframe", "template")
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
-          "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-NOISE = {"nav", "footer", "aside", "form", "button", "select", "head", "svg", "object", "menu", "dialog", *RAW}
+          "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+NOISE = {"nav", "footer", "aside", "button", "select", "label", "head", "svg", "object", "menu", "dialog", *RAW}
 ARTICLE = {"article", "main"}
 #: Whole class names and ids; names that only mention such a part, as no-sidebar or has-comments do, say nothing.
 NOISE_NAMES = re.compile(
@@ -43,9 +44,12 @@ NOISE_NAMES = re.compile(
     r"newsletter|subscribe|related|share|sharing|social|breadcrumbs?|menu|nav|navbar|navigation|footer|masthead)"
     r"(?:[_-](?:area|bar|box|buttons?|form|icons?|inner|items?|links?|list|menu|nav|notice|banner|popup|modal|consent|posts?|"
     r"articles?|section|slot|top|bottom|unit|widgets?|wrap|wrapper|container|[0-9]+))*", re.I)
+#: Reader comments, which may be longer than the article and hold article elements of their own.
+COMMENT_NAMES = re.compile(r"(?:(?:site|page|main|post|article|blog|user|reader|social)[_-])?(?:comments?|respond|replies)"
+                           r"(?:[_-](?:area|box|body|content|form|inner|items?|list|section|text|thread|wrap|wrapper|container|[0-9]+))*", re.I)
 NOISE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "alert", "dialog"}
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>?", re.S)
+_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)>?", re.S)
 _ATTRIBUTE = re.compile(r"(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?", re.I) for tag in RAW}
 
@@ -56,15 +60,28 @@ class Node:
     `article` is the outermost article or main element around it, if any.
     """
 
-    __slots__ = ("tag", "children", "text", "noise", "named", "article", "chars", "shape", "content", "size")
+    __slots__ = ("tag", "children", "text", "noise", "named", "article", "place", "chars", "shape", "content", "size")
 
     def __init__(self, tag: str, inside: Node | None = None, text: str = "") -> None:
         self.tag, self.text, self.children, self.chars = tag, text, [], len(text)
         self.noise = self.named = False
         self.article = inside.article if inside else None
+        self.place = ((inside.place if inside else 0) * 1_000_003 + crc32(tag.encode("utf-8", "surrogatepass"))) % (1 << 61)
         if tag in ARTICLE and self.article is None:
             self.article = self
 
+    def key(self) -> int:
+        """A 64-bit hash of a block's text and of the elements around it."""
+        text = f"{self.place} {self.text}"
+        return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+
+
+def _names_comments(tag: str, attributes: str) -> bool:
+    """Whether class or id call an element a place for reader comments."""
+    return bool(attributes) and tag not in ("body", "html", "main") and any(
+        COMMENT_NAMES.fullmatch(part) for name, *values in _ATTRIBUTE.findall(attributes) if name.lower() != "role"
+        for part in "".join(values).split())
+
 
 def _named_noise(tag: str, attributes: str) -> bool:
     """Whether class, id or role call an element noise."""
@@ -116,7 +133,12 @@ def parse(page: str) -> Node:
         tag = (m[2] or "").lower()
         if not tag:
             continue
-        named = not m[1] and _named_noise(tag, m[3])
+        if tag in RAW:   # no part of the text, nor an end of the block around it
+            end = None if m[1] else _ENDS[tag].search(page, at)
+            at = at if m[1] else end.end() if end else len(page)
+            continue
+        comments = not m[1] and _names_comments(tag, m[3])
+        named = comments or not m[1] and _named_noise(tag, m[3])
         if tag in INLINE:
             if tag == "br":
                 words.append(" ")
@@ -131,15 +153,13 @@ def parse(page: str) -> Node:
                     break
                 if stack[i].tag in ("article", "table") and tag in ("p", "li", "td"):
                     break
-        elif tag in RAW:
-            end = _ENDS[tag].search(page, at)
-            at = end.end() if end else len(page)
         elif tag not in VOID:
             if tag not in INLINE and (
                     stack[-1].tag == "p" or tag in ("li", "td", "th", "tr", "dt", "dd", "option") and stack[-1].tag == tag):
                 stack.pop()
             node = Node(tag, stack[-1])
-            node.noise, node.named = tag in NOISE or tag == "header" and stack[-1].article is None, named
+            node.noise = comments or tag in NOISE or tag == "header" and stack[-1].article is None
+            node.named = named or tag == "form"   # some servers wrap whole pages in a form
             add(node)
             stack.append(node)
     words.append(html.unescape(page[at:]))
@@ -272,17 +292,12 @@ def _equal_ends(xs: list[int], ys: list[int]) -> tuple[int, int]:
     return head, next((i for i in range(most - head) if xs[-1 - i] != ys[-1 - i]), most - head)
 
 
-def text_key(text: str) -> int:
-    """A 64-bit hash of a block's text."""
-    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
-
-
 def article_text(page: str, template: set[int]) -> str:
     """The page's content: what lies outside of noise and template.
 
-    If one article or main element holds most of that, text outside of such elements is left out.
+    Text in an article element is never template, since articles may share headings. If one article or main element holds most of that, text outside of such elements is left out.
     """
-    found = [x for x in blocks(parse(page)) if not template or text_key(x.text) not in template]
+    found = [x for x in blocks(parse(page)) if x.article or not template or x.key() not in template]
     chars = Counter()
     for x in found:
         chars[x.article] += x.chars
@@ -304,7 +319,7 @@ def _examples(pages: DataFrame, keys: list[str], least: int) -> DataFrame:
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """host and template: hashes of the texts that the pages of a host (host, html) have in common.
+    """host and template: hashes of the texts that the pages of a host (host, html) have in common, each with its place.
 
     Pages are compared with examples of their own layout, or of the whole host
     where few pages share it. Pages with the same content count once, so that
@@ -333,9 +348,9 @@ def host_templates(pages: DataFrame) -> DataFrame:
                 for example in trees[key]:
                     if example.content != page.content:
                         for a, b in matcher.matched(example, page):
-                            text = text_key(a.text)
+                            text = a.key()
                             texts[text] = texts.get(text, False) or a.text == b.text
-                content = text_key("\n".join(x.text for x in blocks(page)))
+                content = crc32("\n".join(x.text for x in blocks(page)).encode("utf-8", "surrogatepass")) << 30 ^ page.size
                 rows.append((*key, content, [x for x, same in texts.items() if same], [x for x, same in texts.items() if not same]))
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), kinds, strict=True)],
                                              names=["host", "layout", "content", "same", "other"])
