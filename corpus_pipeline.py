@@ -31,7 +31,10 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the classifier accepts, learnt from the labels that are not held out."""
+    """Keep the documents that the classifier accepts, learnt from the labels that are not held out.
+
+    A null text counts as an empty one, and repeated rows stay or go together.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~quality_classifier.held_out())
     model = quality_classifier.train(docs, labels)
     return quality_classifier.scored(docs, model).where(
@@ -47,32 +50,32 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents without a benchmark passage."""
+    """Keep the documents without a benchmark passage; null and empty texts have none."""
     found = contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).where("n_hit > 0")
     hit = found.select(F.col("doc_id").alias("hit_id"), "text_key").distinct()
     return docs.join(hit, docs["doc_id"].eqNullSafe(hit["hit_id"]) & (F.xxhash64(docs["text"]) == hit["text_key"]), "left_anti")
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in the texts by its kind."""
+    """Replace personal data in the texts by its kind; null texts stay null."""
     return docs.withColumn("text", redacted(F.col("text"))).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each copy that the mix takes of a document, with `copy` counting from 1.
 
-    The last copy of one document per source may be cut to the words missing.
+    Texts stay whole: where the mix takes a part of a document, as it may for
+    one document of a source, that part is the chance of one more copy.
+    Documents without words, null texts included, are left out.
     """
     keyed = _keyed(docs.select("doc_id", "text", "lang", "source"))
     sizes = mixing.document_sizes(keyed.select(F.col("row_key").alias("doc_id"), "source", "text"))
-    taken = mixing.mixed(sizes, mixing.cycled_weights(sizes)).where("taken > 0").groupBy(
-        F.col("doc_id").alias("row_key")).agg(F.max("size").alias("size"), F.max("taken").alias("taken"))
-    copies = keyed.join(taken, "row_key").withColumn("copy", F.explode(F.sequence(
-        F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
-    words = F.least("size", F.col("taken") - (F.col("copy") - 1) * F.col("size"))
-    cut = F.array_join(F.slice(F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"), 1, words.cast("int")), "")
-    text = F.when(words < F.col("size"), cut).otherwise(F.col("text"))
-    return copies.select("doc_id", text.alias("text"), "lang", "source", F.length(text).cast("long").alias("n_chars"), "copy")
+    share = F.max("taken") / F.max("size")
+    chance = F.pmod(F.xxhash64("doc_id", F.lit(29)), F.lit(1 << 40)) / float(1 << 40)
+    taken = mixing.mixed(sizes, mixing.cycled_weights(sizes)).where("taken > 0").groupBy("doc_id").agg(share.alias("share")).select(
+        F.col("doc_id").alias("row_key"), (F.floor("share") + (chance < F.col("share") % 1).cast("int")).cast("int").alias("copies"))
+    copies = keyed.join(taken.where("copies > 0"), "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return copies.select("doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars"), "copy")
 
 
 STAGES = [

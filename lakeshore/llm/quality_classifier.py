@@ -93,8 +93,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         "quality", text_statistics(F.col("text")).alias("s")).select("quality", *(
             x.alias(name) for name, x in features("s").items()))
-    # the same rows in the same order on every run, as trees and weights depend on it
-    rows = rows.repartition(4, *names).sortWithinPartitions("quality", *names).cache()
+    # the same rows in the same order on every run, as trees and weights depend on it; max_rows bounds the one partition
+    rows = rows.repartition(1).sortWithinPartitions("quality", *names).repartition(4).cache()
     by_label = {row["quality"]: row["count"] for row in rows.groupBy("quality").count().collect()}
     if len(by_label) < 2:
         sure = float(sum(by_label.values()))

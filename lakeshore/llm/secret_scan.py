@@ -8,15 +8,17 @@ findings are then joined back to every document that holds the content.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.llm.spans import find_spans, let, spans_text, unmarked
+from lakeshore.llm.tables import stored
 from lakeshore.session import new_run_folder
 
 LEDGER = "blob string, rules string, spans array<struct<kind:string,start:int,end:int,score:double>>"
 NAMES = r"(?:password|passwd|secret|token|api_?key)"
-RULES_VERSION = "1"
 
 #: kind: pattern and the fewest characters of the part that counts (a group of the pattern).
 KINDS = {
@@ -27,6 +29,8 @@ KINDS = {
     "web_token": (r"\beyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", 0, 0),
 }
 BASE_KINDS = ("assign", "access", "hex")
+#: Changes with every rule, so that findings of other rules are never taken for those of these.
+RULES_VERSION = sha256(repr(KINDS).encode()).hexdigest()[:16]
 
 
 def secrets(text: Column) -> Column:
@@ -58,7 +62,8 @@ def scan(docs: DataFrame, ledger: str, rules: str = RULES_VERSION) -> DataFrame:
         texts["doc_id"].eqNullSafe(unseen["doc_id"])) & (F.col("blob") == F.col("new")), "left_semi").select(
         "blob", F.lit(rules).alias("rules"), secrets(F.col("text")).alias("spans")).write.mode("append").parquet(ledger)
     findings = spark.read.schema(LEDGER).parquet(ledger).where((F.col("rules") == rules) & (F.size("spans") > 0))
-    found = findings.groupBy("blob").agg(F.first("spans").alias("spans"))
+    # written first, so that Spark can split the documents of a frequent content in the join
+    found = stored(findings.groupBy("blob").agg(F.first("spans").alias("spans")), "secret-findings")
     return texts.select("doc_id", blob).join(found, "blob", "left").select(
         "doc_id", "blob", F.coalesce("spans", F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>")).alias("spans"))
 

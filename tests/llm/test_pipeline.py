@@ -28,8 +28,27 @@ def test_mix_repeats_whole_documents(spark, docs):
     words = {r["text"]: len((r["text"] or "").split()) for r in kept.collect()}
     rows = corpus_pipeline.mix(spark, kept, "").collect()
     assert max(r["copy"] for r in rows) == 2
-    assert sum(r["text"] in words for r in rows) >= len(rows) - 2
-    assert abs(sum(len(r["text"].split()) for r in rows) - 1.5 * sum(words.values())) <= 2
+    assert all(r["text"] in words for r in rows)
+    # each source is within one document of its target
+    assert abs(sum(len(r["text"].split()) for r in rows) - 1.5 * sum(words.values())) <= 2 * max(words.values())
+
+
+def test_mix_of_single_documents_keeps_texts_whole(spark):
+    docs = spark.createDataFrame([(i, prose(i, 50 + i), "en", f"s{i}", 1) for i in range(12)], DOCS)
+    assert {r["text"] for r in corpus_pipeline.mix(spark, docs, "").collect()} <= {prose(i, 50 + i) for i in range(12)}
+
+
+def test_low_quality_and_benchmark_passages_go(spark, tmp_path):
+    good, bad = [prose(i, 120) for i in range(60)], ["$ # | " * 40 + str(i) for i in range(60)]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in enumerate(good + bad)] + [(None, None, None, None, None)], DOCS)
+    spark.createDataFrame([(i, int(i < 60), 0) for i in range(120)], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, " ".join(good[7].split()[20:40])), (2, None)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.quality(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert {r["text"] for r in kept.collect()} - {None} == set(good)
+    clean = corpus_pipeline.decontamination(spark, docs, str(tmp_path))
+    assert clean.columns == docs.columns
+    assert {r["doc_id"] for r in clean.collect()} == {None, *range(120)} - {7}
 
 
 def test_personal_data_is_blanked(spark):
