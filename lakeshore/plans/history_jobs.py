@@ -78,6 +78,12 @@ def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_history(spark, data_dir).history()
 
 
+def invoice_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row-level change of the fact, version by version, from its feed table."""
+    h = build_history(spark, data_dir)
+    return h.publish_changes(os.path.join(h.path, "changes"))
+
+
 def restore_version(spark: SparkSession, data_dir: str, v: int | None = None) -> DataFrame:
     """Append a version restoring version v; return the state after it."""
     h = build_history(spark, data_dir)

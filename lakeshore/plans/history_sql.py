@@ -81,3 +81,16 @@ WHERE NOT EXISTS (SELECT 1 FROM fact d WHERE d.customer_id IN (12346)
     AND d.invoice_no IS NOT DISTINCT FROM fact.invoice_no AND d.stock_code IS NOT DISTINCT FROM fact.stock_code
     AND d.invoice_date IS NOT DISTINCT FROM fact.invoice_date)
 """
+
+_PAYLOAD = ("quantity", "unit_price", "customer_id", "country")
+
+INVOICE_CHANGE_FEED_SQL = HISTORY_CTES + f"""
+, stepped AS (
+    SELECT h.*, {", ".join(f"lag({c}) OVER w AS old_{c}" for c in _PAYLOAD)}, lag(_version) OVER w AS old_version
+    FROM hist h WINDOW w AS (PARTITION BY invoice_no, stock_code, invoice_date ORDER BY _version)
+)
+SELECT CAST(_version AS BIGINT) AS _version, arrived_at AS committed_at,
+       CASE WHEN old_version IS NULL THEN 'insert' ELSE 'update' END AS change_type,
+       invoice_no, stock_code, invoice_date, {", ".join(f"old_{c}, {c}" for c in _PAYLOAD)}
+FROM stepped WHERE old_version IS NULL OR {" OR ".join(f"old_{c} IS DISTINCT FROM {c}" for c in _PAYLOAD)}
+"""
