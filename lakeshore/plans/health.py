@@ -57,12 +57,6 @@ def readings_valid(bpm_records: DataFrame) -> DataFrame:
     return reading_validity(bpm_records).where("valid").select("device_id", "timestamp", "heart_rate", "offset")
 
 
-def readings_invalid(bpm_records: DataFrame) -> DataFrame:
-    """Decoded readings that fail validation, for the quarantine."""
-    return (reading_validity(bpm_records).where(F.col("json_ok") & ~F.col("valid"))
-            .select("partition", "offset", "payload"))
-
-
 def clean_readings(bpm_records: DataFrame) -> DataFrame:
     """One reading per (device, time): the heart rate of the smallest offset."""
     return (readings_valid(bpm_records)
@@ -85,18 +79,27 @@ def ownership(registrations: DataFrame) -> DataFrame:
 PROFILE_FIELDS = ["name", "age", "sex", "city", "state"]
 
 
-def profile_versions(profile_records: DataFrame) -> DataFrame:
-    """Type 2 profile history from the change feed (new, update, delete).
+def profile_changes(profile_records: DataFrame) -> DataFrame:
+    """Decoded profile changes with a user and a known type (new, update, delete)."""
+    return (topics.decode(profile_records, topics.PROFILE_PAYLOAD)
+            .where(F.col("user_id").isNotNull() & F.col("user_type").isin("new", "update", "delete"))
+            .select("user_id", *PROFILE_FIELDS, "user_type", "record_time", "offset"))
+
+
+def profile_history(changes: DataFrame) -> DataFrame:
+    """Type 2 profile history from profile changes.
 
     In record order, a payload that repeats the open version changes nothing; a
     return to earlier values is a change like any other.
     """
-    d = (topics.decode(profile_records, topics.PROFILE_PAYLOAD)
-         .where(F.col("user_id").isNotNull() & F.col("user_type").isin("new", "update", "delete")))
-    return scd2_with_deletes(d, "user_id", ["record_time", "offset"], PROFILE_FIELDS, F.col("user_type") == "delete",
+    return scd2_with_deletes(changes, "user_id", ["record_time", "offset"], PROFILE_FIELDS, F.col("user_type") == "delete",
                              "record_time")
 
 
+def profile_versions(profile_records: DataFrame) -> DataFrame:
+    return profile_history(profile_changes(profile_records))
+
+
 def gym_visits_records(gym_records: DataFrame) -> DataFrame:
     """Decoded gym records with a usable visit key (MAC lower-cased and trimmed)."""
     d = topics.decode(gym_records, topics.GYM_PAYLOAD)
@@ -108,15 +111,18 @@ def gym_visits_records(gym_records: DataFrame) -> DataFrame:
                    & F.col("login_time").isNotNull()))
 
 
-def gym_visits(gym_records: DataFrame) -> DataFrame:
+def visit_states(visit_records: DataFrame) -> DataFrame:
     """One row per visit (mac, gym, login) with the latest record's logout."""
-    v = gym_visits_records(gym_records)
-    last = latest(v, ["mac_address", "gym", "login_time"],
+    last = latest(visit_records, ["mac_address", "gym", "login_time"],
                   [F.col("record_time").desc(), F.col("offset").desc()])
     return (last.where(F.col("logout_time").isNull() | (F.col("logout_time") > F.col("login_time")))
             .select("mac_address", "gym", "login_time", "logout_time"))
 
 
+def gym_visits(gym_records: DataFrame) -> DataFrame:
+    return visit_states(gym_visits_records(gym_records))
+
+
 def workout_events(workout_records: DataFrame) -> DataFrame:
     d = topics.decode(workout_records, topics.WORKOUT_PAYLOAD)
     return (d.select("user_id", "workout_id", "session_id",
@@ -126,14 +132,17 @@ def workout_events(workout_records: DataFrame) -> DataFrame:
                    & F.col("action").isin("start", "stop")))
 
 
-def session_edges(workout_records: DataFrame) -> DataFrame:
+def event_edges(events: DataFrame) -> DataFrame:
     """Earliest start and latest stop per (user, workout, session)."""
-    e = workout_events(workout_records)
-    return (e.groupBy("user_id", "workout_id", "session_id")
+    return (events.groupBy("user_id", "workout_id", "session_id")
             .agg(F.min(F.when(F.col("action") == "start", F.col("ts"))).alias("start_time"),
                  F.max(F.when(F.col("action") == "stop", F.col("ts"))).alias("stop_time")))
 
 
+def session_edges(workout_records: DataFrame) -> DataFrame:
+    return event_edges(workout_events(workout_records))
+
+
 def workout_sessions(workout_records: DataFrame) -> DataFrame:
     """Sessions [start_time, stop_time) having both events, stop after start."""
     return (session_edges(workout_records)

@@ -18,8 +18,6 @@ from lakeshore.plans import health
 from lakeshore.sources import topics
 from lakeshore.sources.tables import read_table
 
-WEARABLE_TOPICS = ["profile_topic", "bpm_topic", "gym_topic", "workout_topic"]
-
 
 def _layers(spark, data_dir):
     return health.batch_layers(spark, data_dir)
@@ -169,15 +167,6 @@ def skewed_reading_device_join(spark: SparkSession, data_dir: str, salts: int =
     return j.select("device_id", "timestamp", "heart_rate", "mac_address")
 
 
-def topic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records of the four wearable topics whose payload is not a JSON object."""
-    out = None
-    for t in WEARABLE_TOPICS:
-        q = topics.quarantined(read_table(spark, data_dir, t))
-        out = q if out is None else out.unionByName(q)
-    return out
-
-
 def device_reassignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ownership intervals of devices that passed between users, with their readings.
 

@@ -279,3 +279,58 @@ FROM moved m LEFT JOIN readings r ON r.device_id = m.device_id AND r."timestamp"
  AND (m.valid_to IS NULL OR r."timestamp" < m.valid_to)
 GROUP BY m.device_id, m.valid_from, m.valid_to, m.user_id, m.previous_user_id
 """
+
+RESTING_HIGH_BPM_ALERTS_SQL = HEALTH_BASE_CTES + """
+, flagged AS (
+    SELECT a.*, heart_rate > 100 AND NOT EXISTS (
+               SELECT 1 FROM sessions s WHERE s.user_id = a.user_id AND a."timestamp" >= start_time AND a."timestamp" < stop_time) AS high
+    FROM attributed a
+), cut AS (
+    SELECT *, NOT coalesce(lag(high) OVER w AND "timestamp" - lag("timestamp") OVER w <= INTERVAL 30 MINUTE, false) AS begins
+    FROM flagged WINDOW w AS (PARTITION BY user_id, device_id ORDER BY "timestamp")
+), numbered AS (
+    SELECT *, count(*) FILTER (WHERE begins OR NOT high) OVER (PARTITION BY user_id, device_id ORDER BY "timestamp") AS run FROM cut
+)
+SELECT user_id, device_id, min("timestamp") AS start_time, max("timestamp") AS end_time, count(*) AS readings, max(heart_rate) AS max_bpm
+FROM numbered WHERE high GROUP BY user_id, device_id, run
+HAVING max("timestamp") - min("timestamp") >= INTERVAL 10 MINUTE
+"""
+
+SESSION_HEART_RATE_ZONES_SQL = HEALTH_BASE_CTES + """
+, held AS (
+    SELECT s.*, heart_rate, a."timestamp" AS ts, coalesce(lead(a."timestamp") OVER w, stop_time) AS until
+    FROM attributed a JOIN sessions s ON s.user_id = a.user_id AND a."timestamp" >= start_time AND a."timestamp" < stop_time
+    WINDOW w AS (PARTITION BY s.user_id, workout_id, session_id ORDER BY a."timestamp", device_id)
+)
+SELECT user_id, workout_id, session_id,
+       CASE WHEN heart_rate < 100 THEN 1 WHEN heart_rate < 120 THEN 2 WHEN heart_rate < 140 THEN 3 WHEN heart_rate < 160 THEN 4 ELSE 5 END AS zone,
+       count(*) AS readings, sum(epoch_us(until) - epoch_us(ts)) / 60000000.0 AS minutes
+FROM held GROUP BY ALL
+"""
+
+
+def _faults(topic: str, required: tuple[str, ...], valid: str) -> str:
+    fields = ", ".join(f"json_extract_string(t, '$.{name}') AS {name}" for name in (*required, "logout_time"))
+    missing = " OR ".join(f"{name} IS NULL" for name in required)
+    return f"""
+    SELECT topic, "partition", "offset", t AS value, CASE WHEN {missing} THEN 'missing_field' ELSE 'invalid_value' END AS reason
+    FROM (SELECT topic, "partition", "offset", t, {fields} FROM (
+              SELECT *, CASE WHEN json_valid(try(decode(value))) THEN try(decode(value)) END AS t FROM {topic})
+          WHERE coalesce(json_type(t) = 'OBJECT', false))
+    WHERE {missing} OR NOT coalesce({valid}, false)"""
+
+
+def _time(field: str) -> str:
+    return f"try_cast({field} AS TIMESTAMPTZ)"
+
+
+HEALTH_INVALID_RECORDS_SQL = " UNION ALL ".join([
+    _faults("profile_topic", ("user_id", "user_type"), "try_cast(user_id AS BIGINT) IS NOT NULL AND user_type IN ('new', 'update', 'delete')"),
+    _faults("bpm_topic", ("device_id", "timestamp", "heart_rate"),
+            f"try_cast(device_id AS BIGINT) IS NOT NULL AND {_time('timestamp')} IS NOT NULL AND try_cast(heart_rate AS DOUBLE) > 0"),
+    _faults("gym_topic", ("mac_address", "gym", "login_time"),
+            f"{_time('login_time')} IS NOT NULL AND (logout_time IS NULL OR {_time('logout_time')} > {_time('login_time')})"),
+    _faults("workout_topic", ("user_id", "workout_id", "session_id", "timestamp", "action"),
+            "try_cast(user_id AS BIGINT) IS NOT NULL AND try_cast(workout_id AS BIGINT) IS NOT NULL AND try_cast(session_id AS BIGINT) IS NOT NULL "
+            f"AND {_time('timestamp')} IS NOT NULL AND action IN ('start', 'stop')"),
+])

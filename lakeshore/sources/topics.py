@@ -45,13 +45,6 @@ def as_text(records: DataFrame) -> DataFrame:
                           "timestamp", is_json_object().alias("is_json"))
 
 
-def quarantined(records: DataFrame) -> DataFrame:
-    """Records whose payload is not a JSON object."""
-    return (records.where(~is_json_object())
-            .select("topic", "partition", "offset", F.col("key").cast("string").alias("key"),
-                    value_text().alias("value")))
-
-
 def iso_utc(c: Column) -> Column:
     """ISO-8601 text with date and time to TIMESTAMP; text of another shape is null."""
     return F.when(c.rlike(r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d"), c.try_cast("timestamp"))

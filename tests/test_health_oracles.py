@@ -27,7 +27,6 @@ CASES = [
     (ha.late_arrival_report, sql.LATE_ARRIVAL_REPORT_SQL),
     (ha.gym_hourly_occupancy, sql.GYM_HOURLY_OCCUPANCY_SQL),
     (ha.skew_report, sql.SKEW_REPORT_SQL),
-    (ha.topic_quarantine, sql.TOPIC_QUARANTINE_SQL),
     (ha.user_daily_activity, sql.USER_DAILY_ACTIVITY_SQL),
     (ha.device_reassignments, sql.DEVICE_REASSIGNMENTS_SQL),
 ]

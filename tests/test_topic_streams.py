@@ -1,12 +1,13 @@
 """Topic records are read strictly and whole: odd payloads, old files, tables of several files."""
 
 import datetime as dt
+import json
 import os
 
 from pyspark.sql import functions as F
 
 from lakeshore.plans import stream_jobs
-from lakeshore.sources import topics
+from lakeshore.sources import topic_rules, topics
 
 RECORD = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
 DAY = dt.datetime(2026, 3, 4, 10)
@@ -19,7 +20,25 @@ def records(spark, payloads):
 def test_payloads_that_are_no_json_object_are_set_aside(spark):
     # made-up payloads, deliberately malformed but for the first
     df = records(spark, ['{"heart_rate": 61}', "{'heart_rate': 61}", '{"heart_rate": 61} and more', '{"heart_rate"', "[61]", ""])
-    assert [r["offset"] for r in topics.quarantined(df).orderBy("offset").collect()] == [1, 2, 3, 4, 5]
+    assert [r["offset"] for r in topic_rules.faults(df, topic_rules.RULES["bpm"]).where("reason = 'undecodable'").orderBy("offset").collect()] == [1, 2, 3, 4, 5]
+
+
+def test_reasons_of_invalid_records(spark):
+    # made-up payloads
+    time = "2026-03-04T09:57:52.345Z"
+    cases = {
+        "bpm": [({"device_id": 1, "timestamp": time, "heart_rate": 61}, None), ({"device_id": 1, "timestamp": time, "heart_rate": 0}, "invalid_value"),
+                ({"device_id": 1, "timestamp": time, "heart_rate": None}, "missing_field"), ({"device_id": 1.5, "timestamp": time, "heart_rate": 61}, "invalid_value"),
+                ({"device_id": 1, "timestamp": "9 am", "heart_rate": 61}, "invalid_value")],
+        "gym": [({"mac_address": "a", "gym": "g", "login_time": time, "logout_time": None}, None),
+                ({"mac_address": "a", "gym": "g", "login_time": time, "logout_time": time}, "invalid_value"), ({"gym": "g", "login_time": time}, "missing_field")],
+        "profile": [({"user_id": 1, "user_type": "delete"}, None), ({"user_id": 1, "user_type": "UPDATE"}, "invalid_value"), ({"user_type": "new"}, "missing_field")],
+        "workout": [({"user_id": 1, "workout_id": 2, "session_id": 3, "timestamp": time, "action": a}, r) for a, r in
+                    (("start", None), ("Start", "invalid_value"), (None, "missing_field"))],
+    }
+    for topic, rows in cases.items():
+        found = topic_rules.faults(records(spark, [json.dumps(x) for x, _ in rows]), topic_rules.RULES[topic])
+        assert {r["offset"]: r["reason"] for r in found.collect()} == {i: reason for i, (_, reason) in enumerate(rows) if reason}, topic
 
 
 def test_times_need_a_date(spark):
