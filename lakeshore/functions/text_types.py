@@ -49,16 +49,6 @@ def typed(c: Column, type_name: str) -> Column:
     return F.when(fits(c, t), c.try_cast(target))
 
 
-def narrowest_type(col_name: str) -> list[Column]:
-    """Aggregates that tell which of INT, BIGINT, DOUBLE holds every value.
-
-    Returns three boolean aggregates (all fit INT, all fit BIGINT, all fit
-    DOUBLE) over the non-null values of the column; `type_from_flags` turns
-    them into a type name.
-    """
-    c = F.col(col_name)
-    return [F.bool_and(fits(c, t)).alias(f"{col_name}__{t}") for t in ("INT", "BIGINT", "DOUBLE")]
-
 
 def type_from_flags(all_int: Column, all_bigint: Column, all_double: Column, non_null: Column) -> Column:
     """INT, BIGINT, DOUBLE or STRING from the fit flags; all-null is STRING."""

@@ -82,6 +82,18 @@ def rewrite_zorder(df: DataFrame, path: str, columns: Sequence[str], n: int) ->
     zorder(df, columns, n).write.mode("overwrite").parquet(path)
 
 
+def column_ranges(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """One row per data file: its path, and the least and greatest value of each column, as `min_` and `max_` columns."""
+    ends = [f(c).alias(f"{f.__name__}_{c}") for c in columns for f in (F.min, F.max)]
+    return spark.read.parquet(path).groupBy(F.col("_metadata.file_path").alias("file")).agg(*ends)
+
+
+def files_read(ranges: DataFrame, column: str, low, high) -> float:
+    """Share of files that a filter on `column` from low to high has to read; the others' ranges lie outside."""
+    overlaps = (F.col(f"min_{column}") <= F.lit(high)) & (F.col(f"max_{column}") >= F.lit(low))
+    return ranges.agg(F.avg(F.coalesce(overlaps, F.lit(False)).cast("int"))).first()[0] or 0.0
+
+
 def file_sizes(spark: SparkSession, path: str, partition_by: Sequence[str]) -> DataFrame:
     """One row per data file: its partition values, path and size in bytes."""
     df = spark.read.parquet(path)
@@ -134,11 +146,11 @@ def compact(spark: SparkSession, path: str, partition_by: Sequence[str], staging
     k_of = spark.createDataFrame([tuple(p[c] for c in partition_by) + (p["__k"],) for p in parts],
                                  StructType(pschema + [StructField("__k", IntegerType())]))
     rows = df.where(partition_filter([{c: p[c] for c in partition_by} for p in parts]))
-    with_k = rows.join(F.broadcast(k_of), _null_safe(rows, k_of, partition_by)) \
+    with_k = rows.join(k_of, _null_safe(rows, k_of, partition_by)) \
         .select(rows["*"], k_of["__k"])
     with_b = with_k.withColumn("__b", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]),
                                              F.col("__k")).cast("int"))
-    chosen = with_b.join(F.broadcast(ids), _null_safe(with_b, ids, list(partition_by) + ["__b"])) \
+    chosen = with_b.join(ids, _null_safe(with_b, ids, list(partition_by) + ["__b"])) \
         .select(with_b["*"], ids["__g"])
     out = chosen.repartitionByRange(len(groups), "__g").drop("__k", "__b", "__g")
     out.select(*df.columns).write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
@@ -159,7 +171,3 @@ def bucketed_table(df: DataFrame, name: str, path: str, key: str, n: int) -> Non
     """Save `df` as a catalog table hash-bucketed on `key` into n buckets (<= n files)."""
     (df.repartition(n, key).write.mode("overwrite").bucketBy(n, key).sortBy(key)
      .option("path", path).format("parquet").saveAsTable(name))
-
-
-def files_needed(bytes_: int, target_bytes: int) -> int:
-    return max(1, math.ceil(bytes_ / (target_bytes * 1.25)))

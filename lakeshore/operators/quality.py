@@ -35,13 +35,6 @@ def holds(condition: str | Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
-def expect_or_drop(df: DataFrame, name: str, condition: str) -> tuple[DataFrame, Observation]:
-    """Keep rows passing the rule; the observation holds input and kept counts."""
-    obs = Observation(name)
-    observed = df.observe(obs, F.count(F.lit(1)).alias("input_rows"),
-                          F.count_if(holds(condition)).alias("kept_rows"))
-    return observed.where(holds(condition)), obs
-
 
 def violation_counts(df: DataFrame, constraints: Mapping[str, str]) -> DataFrame:
     """(constraint_name, violations) for every constraint, in one pass."""

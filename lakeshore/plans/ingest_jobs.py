@@ -15,7 +15,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.functions.text_types import blank_to_null, fits
+from lakeshore.functions.text_types import blank_to_null, fits, type_landed
 from lakeshore.plans import retail
 from lakeshore.session import configure, new_run_folder
 from lakeshore.sources.landing import apply_hints, inferred_type_column
@@ -114,16 +114,11 @@ def file_types(landed: DataFrame) -> DataFrame:
     return landed.groupBy("source_file").agg(*aggs)
 
 
-def schema_conformance_check(spark: SparkSession, data_dir: str,
-                             target: dict[str, str] | None = None,
-                             optional: tuple[str, ...] = ("Channel",)) -> DataFrame:
-    """Every (file, column) mismatch between landed invoice files and the target schema.
+def schema_issues(landed: DataFrame, target: dict[str, str], optional: tuple[str, ...] = ("Channel",)) -> DataFrame:
+    """Every (file, column) mismatch between landed files and the target schema.
 
     `optional` columns are present in a file only when some row has a value.
     """
-    configure(spark)
-    target = INVOICE_TARGET if target is None else target
-    landed = read_table(spark, data_dir, "invoice_files")
     per_file = file_types(landed)
     cols = data_columns(landed)
     entries = []
@@ -148,7 +143,22 @@ def _widens(file_type: Column, target_type: Column) -> Column:
     return (file_type == "INT") & target_type.isin("BIGINT", "DOUBLE")
 
 
-def conforming_files(issues: DataFrame, landed: DataFrame) -> DataFrame:
-    """Landed rows of files without any schema mismatch (the files a write accepts)."""
-    bad = issues.select("source_file").distinct()
-    return landed.join(bad, "source_file", "left_anti")
+def load_conforming(landed: DataFrame, target: dict[str, str], table: str, issues: str) -> None:
+    """Append the rows of files that match the target schema to `table`, typed; the other files are refused.
+
+    What is wrong with these goes to the table `issues`, which is written first.
+    """
+    spark = landed.sparkSession
+    schema_issues(landed, target).write.mode("append").parquet(issues)
+    refused = spark.read.parquet(issues).select("source_file").distinct()
+    accepted = type_landed(landed.join(refused, "source_file", "left_anti"), target, F.col("source_file"))
+    accepted.select(*target, F.col("source_file").alias("_source_file")).write.mode("append").parquet(table)
+
+
+def schema_conformance_check(spark: SparkSession, data_dir: str, target: dict[str, str] | None = None) -> DataFrame:
+    """Load the landed invoice files into a raw table; return why files were refused."""
+    configure(spark)
+    run = new_run_folder(spark, "conformance")
+    landed = read_table(spark, data_dir, "invoice_files")
+    load_conforming(landed, target or INVOICE_TARGET, f"{run}/invoice_raw", f"{run}/issues")
+    return spark.read.parquet(f"{run}/issues")

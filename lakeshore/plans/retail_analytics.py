@@ -14,10 +14,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshore.functions.text_types import cents, day_first_date, line_amount_exact
+from lakeshore.functions.text_types import day_first_date, line_amount_exact
+from lakeshore.operators.keyed_table import KeyedTable
 from lakeshore.operators.windows import neighbours
 from lakeshore.plans import retail
-from lakeshore.plans.retail import current_customers, sales_total
+from lakeshore.plans.retail import INVOICE_KEY, current_customers, sales_total
+from lakeshore.session import new_run_folder
 
 # Countries compared side by side in the monthly pivot, with their columns.
 PIVOT_COUNTRIES = {"United Kingdom": "uk", "Germany": "germany", "France": "france", "EIRE": "eire"}
@@ -178,7 +180,6 @@ def daily_sales_all_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     The gold table first holds the narrower one-country result; one
     overwrite then replaces both its rows and its schema.
     """
-    from lakeshore.session import new_run_folder
     layers = _layers(spark, data_dir)
     gold = os.path.join(new_run_folder(spark, "daily_sales"), "daily_sales")
     retail.daily_sales(layers["invoices"]).write.parquet(gold)
@@ -186,11 +187,21 @@ def daily_sales_all_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(gold)
 
 
+LINE_COLUMNS = "invoice_no int, stock_code string, invoice_date date, quantity int, unit_price double"
+LINE_AMOUNT = "CAST(round(CAST(quantity AS DECIMAL(12,0)) * CAST(unit_price AS DECIMAL(22,8)), 2) AS DECIMAL(18,2))"
+
+
+def line_amount_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A new table of invoice lines that derives their exact amount on every write."""
+    return KeyedTable.create(spark, path, LINE_COLUMNS, INVOICE_KEY, {"line_amount": LINE_AMOUNT})
+
+
 def invoice_line_amount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact with its derived exact line amount."""
+    """The fact's lines, kept in a table with their exact amount."""
     fact = _layers(spark, data_dir)["invoices"]
-    return fact.select("invoice_no", "stock_code", "invoice_date", "quantity", "unit_price",
-                       cents(line_amount_exact(F.col("quantity"), F.col("unit_price"))).alias("line_amount"))
+    table = line_amount_table(spark, new_run_folder(spark, "line_amounts"))
+    table.merge(fact.select("invoice_no", "stock_code", "invoice_date", "quantity", "unit_price"))
+    return table.rows()
 
 
 # ---------------------------------------------------------------- joins

@@ -104,17 +104,3 @@ def apply_hints(types: dict[str, str], hints: str) -> dict[str, str]:
 
 
 TYPE_WIDENS_TO = {("INT", "BIGINT"), ("INT", "DOUBLE")}
-
-
-def conformance_issues(file_types: dict[str, str], target: dict[str, str]) -> list[tuple]:
-    """(column, issue, file_type, target_type) for each mismatch of one file."""
-    out = []
-    for c, t in file_types.items():
-        if c not in target:
-            out.append((c, "extra", t, None))
-        elif t != target[c] and (t, target[c]) not in TYPE_WIDENS_TO:
-            out.append((c, "type", t, target[c]))
-    for c, t in target.items():
-        if c not in file_types:
-            out.append((c, "missing", None, t))
-    return out

@@ -86,6 +86,18 @@ def test_zorder_and_incremental_clustering_keep_rows(spark, sf001, readings):
     assert multiset(lj.cluster_new_batches(spark, sf001), lj.READING_COLUMNS) == want
 
 
+def test_zorder_lets_filters_on_either_column_skip_files(spark, readings, tmp_path):
+    plain, ordered = str(tmp_path / "plain"), str(tmp_path / "ordered")
+    readings.repartition(16).write.parquet(plain)
+    layout.rewrite_zorder(readings, ordered, ["device_id", "timestamp"], 16)
+    device = readings.groupBy("device_id").count().orderBy("count", "device_id").first()["device_id"]
+    noon = readings.agg(F.min("timestamp") + F.expr("INTERVAL 5 DAYS")).first()[0]
+    for path, most in ((plain, 1.0), (ordered, 0.5)):
+        ranges = layout.column_ranges(spark, path, ["device_id", "timestamp"])
+        shares = [layout.files_read(ranges, "device_id", device, device), layout.files_read(ranges, "timestamp", noon, noon)]
+        assert all(0 < share <= most for share in shares) and (path == ordered or shares == [1.0, 1.0])
+
+
 def test_incremental_clustering_skips_clustered_batches(spark, readings, tmp_path):
     table = str(tmp_path / "t")
     readings.where("dayofmonth(timestamp) < 10").write.parquet(f"{table}/batch=0")
