@@ -178,12 +178,14 @@ def daily_sales_all_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the one-country gold table by daily sales and line counts of every country.
 
     The gold table first holds the narrower one-country result; one
-    overwrite then replaces both its rows and its schema.
+    overwrite then replaces both its rows and its schema. The fact is computed once.
     """
-    layers = _layers(spark, data_dir)
-    gold = os.path.join(new_run_folder(spark, "daily_sales"), "daily_sales")
-    retail.daily_sales(layers["invoices"]).write.parquet(gold)
-    retail.daily_sales_all(layers["invoices"]).write.mode("overwrite").parquet(gold)
+    run = new_run_folder(spark, "daily_sales")
+    wide, gold = os.path.join(run, "all_countries"), os.path.join(run, "daily_sales")
+    retail.daily_sales_all(_layers(spark, data_dir)["invoices"]).write.parquet(wide)
+    rows = spark.read.parquet(wide)
+    rows.where("country = 'United Kingdom' AND invoice_year = 2022").drop("line_count").write.parquet(gold)
+    rows.write.mode("overwrite").parquet(gold)
     return spark.read.parquet(gold)
 
 

@@ -32,17 +32,31 @@ def string_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(c, StringType()) for c in columns])
 
 
+def _plain_path() -> Column:
+    """The file's path. The metadata hold it in URL form, where a plus sign stands for itself and so is kept from being decoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
+def headers(spark: SparkSession, paths: Sequence[str]) -> list[tuple[str, tuple[str, ...]]]:
+    """(path, column names) of each CSV file that has a line, in landing order (modification time, then path).
+
+    The first lines are read by tasks, from the first block of each file.
+    """
+    lines = spark.read.text(list(paths)).select(
+        F.col("_metadata.file_modification_time").alias("landed"), _plain_path().alias("path"), "value",
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line")).where("block = 0")
+    first = lines.groupBy("landed", "path").agg(F.min_by("value", "line").alias("header")).orderBy("landed", "path").collect()
+    return [(r["path"], tuple(header_columns(r["header"].lstrip("\ufeff")))) for r in first if r["header"]]
+
+
 def read_csv_text(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Rows of CSV files sharing one header, every field as text.
 
     Adds `_file_path` and `_file_modification_time` from the file metadata.
-    The metadata hold the path in URL form; `_file_path` is the plain one. A
-    plus sign stands for itself there, so it is kept from being decoded.
     """
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     df = spark.read.options(**CSV_OPTIONS).schema(string_schema(columns)).csv(list(paths))
     return df.select(*[blank_to_null(F.col(f"`{c}`")).alias(c) for c in columns],
-                     path.alias("_file_path"),
+                     _plain_path().alias("_file_path"),
                      F.col("_metadata.file_modification_time").alias("_file_modification_time"))
 
 

@@ -1,7 +1,7 @@
 """Small file operations on the session's Hadoop file system.
 
 Streaming jobs keep a little state beside their tables (stored schemas,
-commit markers) and read CSV headers. These helpers go through Hadoop's
+commit markers). These helpers go through Hadoop's
 `FileSystem`, so the same code works on local disk, HDFS or object stores.
 """
 
@@ -66,19 +66,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a text file (a CSV header), without reading the rest."""
-    fs, p = _fs_and_path(spark, path)
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-        return (line or "").lstrip("﻿")
-    finally:
-        stream.close()
-
-
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct sub-folders of `path` (empty when it is missing)."""
     fs, p = _fs_and_path(spark, path)

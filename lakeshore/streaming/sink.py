@@ -17,7 +17,7 @@ Readers drop the `batch` folder column.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,6 +147,32 @@ def partition_filter(partitions: list[dict]):
     return cond
 
 
+def rebuild_keys(events: DataFrame, events_schema: str, table: str, schema: str, batch_id: int, key: Sequence[str],
+                 build: Callable[[DataFrame], DataFrame], buckets: int) -> DataFrame:
+    """Keep a micro-batch's events, then rebuild the rows of their keys from all events of these keys.
+
+    Events (in `<table>_events`) and rows lie in buckets of the key's first
+    column, `_bucket` in both schemas; only those that the batch touches are
+    read and written. `build` turns events into rows, key by key. Returns the keys.
+    """
+    spark, log = events.sparkSession, f"{table}_events"
+    bucket = F.pmod(F.hash(key[0]), F.lit(buckets)).cast("int")
+    append_batch(events.withColumn("_bucket", bucket), log, batch_id, ["_bucket"])
+    keys = spark.read.schema(events_schema).parquet(batch_folder(log, batch_id)).select(*key, "_bucket").distinct()
+    touched = touched_partitions(keys, ["_bucket"])
+    keys = keys.drop("_bucket")
+    if not touched:
+        return keys
+    in_buckets = F.col("_bucket").isin([t["_bucket"] for t in touched])
+    history = read_appended(spark, log, events_schema).where(in_buckets).drop("_bucket")
+    rebuilt = build(history.join(keys, list(key), "left_semi")).withColumn("_bucket", bucket)
+    kept = read_keyed(spark, table, schema).where(in_buckets).join(keys, list(key), "left_anti")
+    struct = StructType.fromDDL(schema)
+    publish_partitions(kept.unionByName(rebuilt.select(*struct.fieldNames())), table, f"{table}_staging_{batch_id}",
+                       ["_bucket"], touched, struct)
+    return keys
+
+
 def materialize(df: DataFrame, table: str, checkpoint: str | None = None,
                 partition_by: Sequence[str] = ()) -> None:
     """Store what a job returns as a table: incrementally for a stream, in full for a batch.
