@@ -66,6 +66,8 @@ KINDS = {
     "ip": (r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
            lambda m: m.rlike(rf"^{_BYTE_PART}(?:\.{_BYTE_PART}){{3}}$"), 0.6, r"\bip\b|address|host|server"),
     "card": (r"(?<![0-9])[0-9](?:[ -]?+[0-9]){12,}+", _card, 0.7, "card|visa|credit|payment"),
+    "card_group": (r"(?<![0-9])(?:[3-6][0-9]{3}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|3[47][0-9]{2}([ -])[0-9]{6}\2[0-9]{5})(?![0-9])",
+                   _card, 0.7, "card|visa|credit|payment"),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: F.length(_digits(m)).between(9, 15), 0.7, "phone|call|tel|mobile"),
     "iban": (_iban_pattern(), _iban, 0.8, "iban|bank|account"),
     "local_phone": (r"(?<![0-9)+])(?<!\+[0-9]{1,3} ?)\([0-9]{3}\) [0-9]{3}-[0-9]{4}(?![0-9-])", lambda m: F.lit(True), 0.5,
@@ -89,16 +91,19 @@ def _score(kind: str):
 def personal_data(text: Column) -> Column:
     """Spans of personal data (kind, start, end, score), by kind in the order of KINDS, then by start.
 
-    Positions are in code points, the end exclusive. A null text has none.
+    Positions are in code points, the end exclusive. A null text has none. A
+    card number written in groups is found inside a longer run of digits too, as card_group.
     """
-    return let(unmarked(text), lambda t: F.concat(*(find_spans(t, kind, KINDS[kind][0], _score(kind)) for kind in KINDS)))
+    overlap = lambda x, y: (y["kind"] == "card") & (y["start"] < x["end"]) & (x["start"] < y["end"])
+    return let(let(unmarked(text), lambda t: F.concat(*(find_spans(t, kind, KINDS[kind][0], _score(kind)) for kind in KINDS))),
+               lambda found: F.filter(found, lambda x: (x["kind"] != "card_group") | ~F.exists(found, lambda y: overlap(x, y))))
 
 
 def redacted(text: Column) -> Column:
     """The text with all personal data replaced by its kind in brackets; null stays null."""
     out = unmarked(text)
-    for kind in ("iban", "card", "phone", "local_phone", "identity", "email", "ip"):
-        out = replace_spans(out, kind, KINDS[kind][0], _score(kind))
+    for kind in ("iban", "card", "card_group", "phone", "local_phone", "identity", "email", "ip"):
+        out = replace_spans(out, kind.removesuffix("_group"), KINDS[kind][0], _score(kind))
     return out
 
 
