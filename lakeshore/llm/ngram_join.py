@@ -79,9 +79,9 @@ def _id_keys(ids: pa.Array) -> np.ndarray:
 def prefixes(docs: DataFrame, words: int, percent: int, frequencies: np.ndarray) -> DataFrame:
     """Per document: set size, two fingerprints of the set, and its prefix, rarest shingles first.
 
-    Similar documents share at least one entry of `prefix`. `reach` is the length
-    of the prefix in which they must share correspondingly more; it grows with
-    the number of candidates that the frequencies let expect.
+    Similar documents share at least one of the first entries of `prefix` (see
+    _first). All of it is longer, the more so the more candidates the frequencies
+    let expect, and there they must share correspondingly more.
     """
     load = float(frequencies.mean())
     usual = load + 4 * load ** 0.5 + 1
@@ -93,19 +93,24 @@ def prefixes(docs: DataFrame, words: int, percent: int, frequencies: np.ndarray)
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
                 keys = shingle_set(text.as_py(), words)
                 n = len(keys)
-                first = n - -(-percent * n // 100) + 1 if n else 0
+                first = n - -(-percent * n // 100) + 1 if n else 0   # as in _first
                 counts = frequencies[_buckets(keys)]
                 order = np.argsort(counts, kind="stable")
                 expected = np.maximum(0, counts[order[:first]] - usual).sum()
                 more = MATCHES_A_DOUBLING * int(np.log2(1 + expected))
                 rows.append((doc_id, n, int(signed(keys.sum(dtype=np.uint64, keepdims=True))[0]),
-                             int(signed(mixed(keys ^ np.uint64(n)).sum(dtype=np.uint64, keepdims=True))[0]), min(n, first + more),
-                             signed(keys[order[:first]])))
+                             int(signed(mixed(keys ^ np.uint64(n)).sum(dtype=np.uint64, keepdims=True))[0]),
+                             signed(keys[order[:first + more]])))
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), kinds, strict=True)],
-                                             names=["doc_id", "n", "key1", "key2", "reach", "prefix"])
+                                             names=["doc_id", "n", "key1", "key2", "prefix"])
 
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64())]
-    return _texts(docs).mapInArrow(cut, "doc_id bigint, n int, key1 bigint, key2 bigint, reach int, prefix array<bigint>")
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
+    return _texts(docs).mapInArrow(cut, "doc_id bigint, n int, key1 bigint, key2 bigint, prefix array<bigint>")
+
+
+def _first(percent: int) -> Column:
+    """Length of the prefix in which similar sets share a shingle at least."""
+    return (F.col("n") - F.ceil(percent * F.col("n") / 100) + 1).cast("int")
 
 
 def _overlap(percent: int) -> Column:
@@ -122,33 +127,37 @@ def _may_be_similar(percent: int) -> Column:
         F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j")) >= _overlap(percent))
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, words: int, percent: int, frequencies: np.ndarray) -> DataFrame:
-    """The pairs (a, b, n, m, and the reach of their prefixes r, s) whose sets are similar enough, stored.
+def _enough_in_prefixes(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b, n, m) that share as many shingles in their whole prefixes as similar sets must.
+
+    Of the set whose prefix ends first in the common order, at most n - overlap
+    shingles are missing in the other, so the rest of that prefix is shared.
+    """
+    x, y = (classes.select(F.col("rep.doc_id").alias(doc), F.col("rep.prefix").alias(name)) for doc, name in (("a", "x"), ("b", "y")))
+    least = F.least(F.size("x") - F.col("n"), F.size("y") - F.col("m")) + _overlap(percent)
+    return pairs.join(x, "a").join(y, "b").where(F.size(F.array_intersect("x", "y")) >= least).select("a", "b", "n", "m")
+
+
+def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int, frequencies: np.ndarray) -> DataFrame:
+    """The pairs (a, b, n, m) whose sets are similar enough, stored.
 
-    Only documents in pairs are read into sets. Of two sets the prefixes are
-    compared first: of the one whose prefix ends first in the common order, at
-    most n - overlap shingles are missing in the other, so the rest is shared.
+    Only documents whose prefixes share enough are read into sets.
     """
-    pairs = stored(pairs, "pairs")
+    pairs = stored(_enough_in_prefixes(pairs, classes, percent), "pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
     wanted = bucket_counts(ids, lambda column: [_id_keys(column)]) > 0
 
-    def ordered_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(wanted[_buckets(_id_keys(batch.column("doc_id")))]))
             sets = [shingle_set(text.as_py(), words) for text in batch.column("text")]
-            sets = [keys[np.argsort(frequencies[_buckets(keys)], kind="stable")].view(np.int64) for keys in sets]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))],
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))],
                                              names=["doc_id", "keys"])
 
-    sets = stored(_texts(docs).where("doc_id is not null").mapInArrow(ordered_sets, "doc_id bigint, keys array<bigint>"), "sets")
+    sets = stored(_texts(docs).where("doc_id is not null").mapInArrow(full_sets, "doc_id bigint, keys array<bigint>"), "sets")
     rows = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("keys").alias("x")), "a").join(
         sets.select(F.col("doc_id").alias("b"), F.col("keys").alias("y")), "b")
-    in_prefixes = F.size(F.array_intersect(F.slice("x", 1, F.col("r")), F.slice("y", 1, F.col("s"))))
-    common = F.size(F.array_intersect("x", "y"))
-    enough = F.when(in_prefixes >= F.least(F.col("r") - F.col("n"), F.col("s") - F.col("m")) + _overlap(percent),
-                    common >= _overlap(percent))
-    return stored(rows.where(enough).select("a", "b"), "links")
+    return stored(rows.where(F.size(F.array_intersect("x", "y")) >= _overlap(percent)).select("a", "b"), "links")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -164,26 +173,25 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     cut = stored(prefixes(docs, words, percent, frequencies), "prefixes")
     same = ["n", "key1", "key2"]
     classes = stored(cut.where("n > 0 and doc_id is not null").groupBy(*same).agg(
-        F.min(F.struct("doc_id", "reach", "prefix")).alias("rep")), "classes")
-    entries = classes.select(F.col("rep.doc_id").alias("doc_id"), "n", F.col("rep.reach").alias("r"),
-                             F.posexplode("rep.prefix").alias("i", "token"))
+        F.min(F.struct("doc_id", "prefix")).alias("rep")), "classes")
+    entries = classes.select(F.col("rep.doc_id").alias("doc_id"), "n", F.posexplode(F.slice("rep.prefix", F.lit(1), _first(percent))).alias("i", "token"))
     shared = entries.groupBy("token").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
     lists = stored(entries.join(shared.select("token", "hub"), "token"), "shared-shingles")
 
-    other = [F.col(x).alias(y) for x, y in (("token", "t"), ("doc_id", "b"), ("n", "m"), ("i", "j"), ("r", "s"))]
-    pair = ["a", "b", "n", "m", "r", "s"]
-    hubs = lists.where("doc_id = hub").select("token", F.col("doc_id").alias("a"), "n", "i", "r")
+    other = [F.col(x).alias(y) for x, y in (("token", "t"), ("doc_id", "b"), ("n", "m"), ("i", "j"))]
+    pair = ["a", "b", "n", "m"]
+    hubs = lists.where("doc_id = hub").select("token", F.col("doc_id").alias("a"), "n", "i")
     to_hubs = hubs.join(lists.where("doc_id != hub").select(*other), F.col("token") == F.col("t")).where(
         _may_be_similar(percent)).select(*pair).distinct()
-    links = _similar(to_hubs, docs, words, percent, frequencies)
+    links = _similar(to_hubs, classes, docs, words, percent, frequencies)
     part = connected_components(links)
 
     parted = lists.join(part, F.col("doc_id") == F.col("node"), "left").withColumn("c", F.coalesce("component", "doc_id"))
     apart = parted.groupBy("token").agg(F.min("c").alias("least"), F.max("c").alias("most")).where("least < most")
-    parted = stored(parted.join(apart.select("token"), "token", "left_semi").select("token", "doc_id", "n", "i", "r", "c"), "open-lists")
+    parted = stored(parted.join(apart.select("token"), "token", "left_semi").select("token", "doc_id", "n", "i", "c"), "open-lists")
     across = parted.withColumnRenamed("doc_id", "a").join(parted.select(*other, F.col("c").alias("d")), (
         F.col("token") == F.col("t")) & (F.col("a") < F.col("b")) & (F.col("c") != F.col("d")) & _may_be_similar(percent))
-    links = links.unionByName(_similar(across.select(*pair).distinct(), docs, words, percent, frequencies))
+    links = links.unionByName(_similar(across.select(*pair).distinct(), classes, docs, words, percent, frequencies))
     groups = connected_components(links)
 
     named = classes.join(groups, F.col("rep.doc_id") == F.col("node"), "left").select(
