@@ -11,7 +11,6 @@ score that it reached there along to all others.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
