@@ -14,7 +14,6 @@ All rewrites only move rows; tests compare the rows before and after.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession

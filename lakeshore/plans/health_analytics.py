@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from lakeshore.operators.joins import salted_join
 from lakeshore.operators.windows import neighbours, running_max_before, trailing_window_agg
 from lakeshore.plans import health
-from lakeshore.sources import topics
 from lakeshore.sources.tables import read_table
 
 
