@@ -14,6 +14,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 from zlib import crc32
 
@@ -54,6 +55,15 @@ _ATTRIBUTE = re.compile(r"(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?", re.I) for tag in RAW}
 
 
+#: Pages of a site repeat their tags.
+cache_some = lru_cache(1 << 14)
+
+
+@cache_some
+def _tag_number(tag: str) -> int:
+    return crc32(tag.encode("utf-8", "surrogatepass"))
+
+
 class Node:
     """An element, or a block of text (tag "#"), with the length of the text in it.
 
@@ -66,7 +76,7 @@ class Node:
         self.tag, self.text, self.children, self.chars = tag, text, [], len(text)
         self.noise = self.named = False
         self.article = inside.article if inside else None
-        self.place = ((inside.place if inside else 0) * 1_000_003 + crc32(tag.encode("utf-8", "surrogatepass"))) % (1 << 61)
+        self.place = ((inside.place if inside else 0) * 1_000_003 + _tag_number(tag)) % (1 << 61)
         if tag in ARTICLE and self.article is None:
             self.article = self
 
@@ -76,6 +86,7 @@ class Node:
         return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
+@cache_some
 def _names_comments(tag: str, attributes: str) -> bool:
     """Whether class or id call an element a place for reader comments."""
     return bool(attributes) and tag not in ("body", "html", "main") and any(
@@ -83,6 +94,7 @@ def _names_comments(tag: str, attributes: str) -> bool:
         for part in "".join(values).split())
 
 
+@cache_some
 def _named_noise(tag: str, attributes: str) -> bool:
     """Whether class, id or role call an element noise."""
     if tag in ("body", "html") or tag in ARTICLE or not attributes:
@@ -348,8 +360,9 @@ def host_templates(pages: DataFrame) -> DataFrame:
                 for example in trees[key]:
                     if example.content != page.content:
                         for a, b in matcher.matched(example, page):
-                            text = a.key()
-                            texts[text] = texts.get(text, False) or a.text == b.text
+                            if not a.article:   # text in articles is never template
+                                text = a.key()
+                                texts[text] = texts.get(text, False) or a.text == b.text
                 content = crc32("\n".join(x.text for x in blocks(page)).encode("utf-8", "surrogatepass")) << 30 ^ page.size
                 rows.append((*key, content, [x for x, same in texts.items() if same], [x for x, same in texts.items() if not same]))
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), kinds, strict=True)],
