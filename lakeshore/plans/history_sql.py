@@ -94,3 +94,18 @@ SELECT CAST(_version AS BIGINT) AS _version, arrived_at AS committed_at,
        invoice_no, stock_code, invoice_date, {", ".join(f"old_{c}, {c}" for c in _PAYLOAD)}
 FROM stepped WHERE old_version IS NULL OR {" OR ".join(f"old_{c} IS DISTINCT FROM {c}" for c in _PAYLOAD)}
 """
+
+DAILY_SALES_RESTATEMENTS_SQL = HISTORY_CTES + """
+, life AS (
+    SELECT *, lead(_version) OVER (PARTITION BY invoice_no, stock_code, invoice_date ORDER BY _version) AS until FROM hist
+), daily AS (
+    SELECT f.v, country, invoice_date, CAST(round(sum(quantity * CAST(unit_price AS DECIMAL(22,8))), 2) AS DOUBLE) AS total, count(*) AS n
+    FROM life JOIN files f ON f.v >= _version AND (until IS NULL OR f.v < until)
+    WHERE invoice_date IS NOT NULL GROUP BY ALL
+)
+SELECT CAST(f.v AS BIGINT) AS _version, f.arrived_at AS committed_at, old.country, old.invoice_date,
+       old.total AS old_total_sales, new.total AS total_sales, old.n AS old_line_count, coalesce(new.n, 0) AS line_count
+FROM daily old JOIN files f ON f.v = old.v + 1
+LEFT JOIN daily new ON new.v = f.v AND new.country IS NOT DISTINCT FROM old.country AND new.invoice_date = old.invoice_date
+WHERE old.total IS DISTINCT FROM new.total OR old.n IS DISTINCT FROM new.n
+"""

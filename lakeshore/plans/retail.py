@@ -88,10 +88,10 @@ def customer_silver(bronze: DataFrame) -> DataFrame:
                     "load_time", "_source_file", "_arrived_at"))
 
 
-def invoice_silver(bronze: DataFrame) -> DataFrame:
-    """Rename invoice columns, parse the date; drop rows failing `valid_invoice_and_qty`."""
+def invoice_silver(bronze: DataFrame, valid: str = VALID_INVOICE_AND_QTY) -> DataFrame:
+    """Rename invoice columns, parse the date; drop rows failing the rule `valid`."""
     d = day_first_date(F.col("InvoiceDate"))
-    return (bronze.where(rule(VALID_INVOICE_AND_QTY))
+    return (bronze.where(rule(valid))
             .select(F.col("InvoiceNo").alias("invoice_no"), F.col("StockCode").alias("stock_code"),
                     F.col("Description").alias("description"), F.col("Quantity").alias("quantity"),
                     d.alias("invoice_date"), F.col("UnitPrice").alias("unit_price"),

@@ -43,3 +43,39 @@ SELECT customer_id, count(*) AS versions,
        coalesce(list(source_file ORDER BY arrived_at, source_file) FILTER (WHERE NOT first), []) AS change_files
 FROM opened WHERE first OR changed GROUP BY customer_id
 """
+
+STOCK_RETURNS_REPORT_SQL = RETAIL_BASE_CTES + """
+, line AS (
+    SELECT stock_code, quantity, quantity * CAST(unit_price AS DECIMAL(22,8)) AS amount FROM fact
+    UNION ALL
+    SELECT stock_code, quantity, amount FROM (
+        SELECT *, quantity * CAST(unit_price AS DECIMAL(22,8)) AS amount FROM inv_typed WHERE invoice_no IS NOT NULL AND quantity < 0
+        QUALIFY row_number() OVER (
+            PARTITION BY invoice_no, stock_code, invoice_date
+            ORDER BY arrived_at DESC, source_file DESC, quantity DESC NULLS LAST, unit_price DESC NULLS LAST,
+                     description DESC NULLS LAST, customer_id DESC NULLS LAST, country DESC NULLS LAST) = 1)
+), total AS (
+    SELECT stock_code, coalesce(sum(quantity) FILTER (WHERE quantity > 0), 0) AS sold,
+           coalesce(-sum(quantity) FILTER (WHERE quantity < 0), 0) AS returned,
+           coalesce(sum(amount) FILTER (WHERE quantity > 0), 0) AS gross, coalesce(-sum(amount) FILTER (WHERE quantity < 0), 0) AS back
+    FROM line GROUP BY stock_code
+)
+SELECT stock_code, CAST(sold AS BIGINT), CAST(returned AS BIGINT), CASE WHEN sold > 0 THEN returned / sold END AS return_rate,
+       CAST(round(gross, 2) AS DOUBLE), CAST(round(back, 2) AS DOUBLE), CAST(round(gross - back, 2) AS DOUBLE)
+FROM total
+"""
+
+CUSTOMER_RETENTION_COHORTS_SQL = RETAIL_BASE_CTES + """
+, bought AS (
+    SELECT customer_id, date_trunc('month', invoice_date) AS m, quantity * CAST(unit_price AS DECIMAL(22,8)) AS amount,
+           min(date_trunc('month', invoice_date)) OVER (PARTITION BY customer_id) AS c
+    FROM fact WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL
+), cohort AS (SELECT c, count(DISTINCT customer_id) AS n FROM bought GROUP BY c
+), grid AS (
+    SELECT c, n, CAST(unnest(generate_series(CAST(c AS TIMESTAMP), (SELECT CAST(max(m) AS TIMESTAMP) FROM bought), INTERVAL 1 MONTH)) AS DATE) AS m
+    FROM cohort
+)
+SELECT CAST(g.c AS DATE), CAST(datediff('month', g.c, g.m) AS INTEGER), n, count(DISTINCT customer_id), count(DISTINCT customer_id) / n,
+       coalesce(CAST(round(sum(amount), 2) AS DOUBLE), 0)
+FROM grid g LEFT JOIN bought b ON b.c = g.c AND b.m = g.m GROUP BY g.c, g.m, n
+"""

@@ -1,6 +1,7 @@
 """Retail reports and the change feed against reference SQL, and their parts on small rows."""
 
 import csv
+import datetime as dt
 import glob
 import os
 import random
@@ -11,13 +12,16 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators.history import HistoryTable
 from lakeshore.operators.ranking import band_score, rows_above
-from lakeshore.plans import history_jobs, history_sql, retail_reports as rr, retail_reports_sql as sql
+from lakeshore.plans import history_jobs, history_sql, retail, retail_reports as rr, retail_reports_sql as sql, sales_restatements
 from tests.oracle import assert_matches, normalized
 
 CASES = [
     (rr.frequent_stock_pairs, sql.FREQUENT_STOCK_PAIRS_SQL),
     (rr.customer_value_report, sql.CUSTOMER_VALUE_REPORT_SQL),
     (rr.customer_name_changes, sql.CUSTOMER_NAME_CHANGES_SQL),
+    (rr.stock_returns_report, sql.STOCK_RETURNS_REPORT_SQL),
+    (rr.customer_retention_cohorts, sql.CUSTOMER_RETENTION_COHORTS_SQL),
+    (sales_restatements.daily_sales_restatements, history_sql.DAILY_SALES_RESTATEMENTS_SQL),
     (history_jobs.invoice_change_feed, history_sql.INVOICE_CHANGE_FEED_SQL),
 ]
 
@@ -101,3 +105,35 @@ def test_feed_gives_the_state_of_every_version(spark, tmp_path):
     for v in range(1, 9):
         want = {r["k"]: r["v"] for r in history.as_of_version(v).collect()}
         assert apply({}, both.where(F.col("_version") <= v).collect()) == want
+
+
+def test_daily_sales_follow_changed_lines(spark, tmp_path):
+    fact = HistoryTable(spark, str(tmp_path / "fact"), retail.INVOICE_KEY, history_jobs.HISTORY_PAYLOAD)
+    sales = sales_restatements.daily_sales_table(spark, str(tmp_path / "sales"))
+    chance = random.Random(8)
+
+    def write(versions):
+        rows = [(k, "s", None if k == 7 else dt.date(2022, 1, 1 + k % 2), chance.randint(1, 3), chance.choice([None, 0.105, 2.5]), 1,
+                 chance.choice([None, "USA", "EIRE"]), None, chance.choice(["upsert", "upsert", "delete"]), v)
+                for v in versions for k in range(8) if chance.random() < 0.5]
+        fact.append_versions(spark.createDataFrame(
+            rows, "invoice_no int, stock_code string, invoice_date date, quantity int, unit_price double, customer_id int, country string, "
+                  "_committed_at timestamp, _op string, _version long"),
+            spark.createDataFrame([(v, None, f"f{v}") for v in versions], "_version long, committed_at timestamp, source_file string"))
+
+    def days(df):
+        return {(r["country"], r["invoice_date"]): (r["total_sales"], r["line_count"]) for r in df.collect()}
+
+    want = []
+    for versions in (range(1, 5), range(5, 9)):
+        write(versions)
+        for _ in "again":
+            sales_restatements.refresh_daily_sales(fact, sales)
+        for v in versions:
+            lines = fact.as_of_version(v).withColumn("invoice_year", F.lit(0)).withColumn("invoice_month", F.lit(0))
+            now, before = days(retail.daily_sales_all(lines)), days(sales.as_of_version(v - 1)) if v > 1 else {}
+            assert days(sales.as_of_version(v)) == now
+            want += [(v, *day, old[0], now.get(day, (None, 0))[0], old[1], now.get(day, (None, 0))[1])
+                     for day, old in before.items() if now.get(day) != old]
+        got = sales_restatements.restatements(sales).drop("committed_at").collect()
+        assert normalized(got) == normalized(want) and want
