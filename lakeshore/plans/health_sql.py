@@ -308,6 +308,39 @@ SELECT user_id, workout_id, session_id,
 FROM held GROUP BY ALL
 """
 
+_AT_REST_CTE = """
+, timed AS (
+    SELECT a.*, EXISTS (SELECT 1 FROM sessions s WHERE s.user_id = a.user_id AND a."timestamp" >= start_time AND a."timestamp" < stop_time) AS busy
+    FROM attributed a
+)"""
+
+WEEKLY_FITNESS_REPORT_SQL = HEALTH_BASE_CTES + _AT_REST_CTE + """
+, rates AS (
+    SELECT user_id, CAST(date_trunc('week', "timestamp") AS DATE) AS week_start,
+           avg(heart_rate) FILTER (WHERE busy) AS workout_bpm, avg(heart_rate) FILTER (WHERE NOT busy) AS resting_bpm
+    FROM timed GROUP BY ALL
+), trained AS (
+    SELECT user_id, CAST(date_trunc('week', start_time) AS DATE) AS week_start, count(*) AS sessions,
+           sum(epoch_us(stop_time) - epoch_us(start_time)) / 60000000.0 AS minutes
+    FROM sessions GROUP BY ALL
+)
+SELECT user_id, week_start, coalesce(sessions, 0), coalesce(minutes, 0.0), r.workout_bpm, r.resting_bpm, r.resting_bpm - b.resting_bpm
+FROM rates r FULL JOIN trained t USING (user_id, week_start)
+LEFT JOIN rates b ON b.user_id = r.user_id AND b.week_start = r.week_start - 7
+"""
+
+RESTING_BPM_PEER_COMPARISON_SQL = HEALTH_BASE_CTES + HEALTH_PROFILES_CTES + _AT_REST_CTE + """
+, listed AS (
+    SELECT user_id, sex, CAST(floor(age / 10) * 10 AS INTEGER) AS age_group, count(*) AS readings, quantile_disc(heart_rate, 0.5) AS bpm
+    FROM timed JOIN profiles USING (user_id)
+    WHERE NOT busy AND valid_to IS NULL AND age IS NOT NULL AND sex IS NOT NULL GROUP BY ALL
+)
+SELECT a.user_id, a.sex, a.age_group, a.readings, a.bpm, count(b.user_id) AS peers,
+       CASE WHEN count(b.user_id) > 0 THEN count(*) FILTER (WHERE b.bpm > a.bpm) / count(b.user_id) END AS higher_share
+FROM listed a LEFT JOIN listed b ON b.sex = a.sex AND b.age_group = a.age_group AND b.user_id <> a.user_id
+GROUP BY ALL
+"""
+
 
 def _faults(topic: str, required: tuple[str, ...], valid: str) -> str:
     fields = ", ".join(f"json_extract_string(t, '$.{name}') AS {name}" for name in (*required, "logout_time"))

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from lakeshore.plans import health, health_analytics as ha, health_sql as sql
+from lakeshore.plans import fitness, health, health_analytics as ha, health_sql as sql
 from tests.oracle import assert_matches
 
 CASES = [
@@ -29,6 +29,7 @@ CASES = [
     (ha.skew_report, sql.SKEW_REPORT_SQL),
     (ha.user_daily_activity, sql.USER_DAILY_ACTIVITY_SQL),
     (ha.device_reassignments, sql.DEVICE_REASSIGNMENTS_SQL),
+    (fitness.resting_bpm_peer_comparison, sql.RESTING_BPM_PEER_COMPARISON_SQL),
 ]
 
 
@@ -42,6 +43,16 @@ def test_late_arrival_blocks_do_not_change_the_result(spark, sf001):
     assert_matches(small, sf001, sql.LATE_ARRIVAL_REPORT_SQL)
 
 
+def test_peers_of_small_and_tied_groups(spark):
+    rates = {1: [60.0, 70.0], 2: [60.0], 3: [75.0, 75.0, 90.0], 4: [50.0], 5: [80.0], 6: [55.0], 7: [65.0]}
+    people = {1: ("f", 30), 2: ("f", 39), 3: ("f", 34), 4: ("f", 40), 5: ("m", 31), 6: (None, 31), 7: ("m", 30), 8: ("m", 33)}
+    resting = spark.createDataFrame([(u, x) for u, found in rates.items() for x in found], "user_id long, heart_rate double")
+    profiles = spark.createDataFrame([(u, *x, None) for u, x in people.items()], "user_id long, sex string, age int, valid_to timestamp")
+    got = {r["user_id"]: (r["resting_bpm"], r["peers"], r["higher_share"]) for r in fitness.peer_comparison(resting, profiles).collect()}
+    assert got == {1: (60, 2, 0.5), 2: (60, 2, 0.5), 3: (75, 2, 0), 4: (50, 0, None), 5: (80, 1, 0), 7: (65, 1, 1)}
+    assert fitness.peer_comparison(resting.where("false"), profiles).collect() == []
+
+
 def test_approx_daily_active_devices_within_five_percent(spark, sf001):
     readings = health.health_bpm_clean(spark, sf001)
     exact = {r["date"]: r["n"] for r in readings.groupBy(F.to_date("timestamp").alias("date"))
