@@ -109,3 +109,21 @@ FROM daily old JOIN files f ON f.v = old.v + 1
 LEFT JOIN daily new ON new.v = f.v AND new.country IS NOT DISTINCT FROM old.country AND new.invoice_date = old.invoice_date
 WHERE old.total IS DISTINCT FROM new.total OR old.n IS DISTINCT FROM new.n
 """
+
+INVOICE_VALUE_REPAIR_SQL = r"""
+WITH respelt AS (
+    SELECT * REPLACE (
+        CASE WHEN regexp_full_match(UnitPrice, '[+-]?[0-9]+,[0-9]{1,2}') THEN replace(UnitPrice, ',', '.') ELSE UnitPrice END AS UnitPrice,
+        CASE WHEN regexp_full_match(InvoiceDate, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}')
+             THEN coalesce(strftime(try_strptime(InvoiceDate, '%Y-%m-%d %H:%M'), '%d-%m-%Y %H.%M'), InvoiceDate) ELSE InvoiceDate END AS InvoiceDate)
+    FROM invoice_files
+), old AS (""" + RETAIL_BASE_CTES + """SELECT * FROM fact
+), new AS (""" + RETAIL_BASE_CTES.replace("FROM invoice_files", "FROM respelt") + f"""SELECT * FROM fact
+)
+SELECT CASE WHEN o.invoice_no IS NULL THEN 'insert' WHEN n.invoice_no IS NULL THEN 'delete' ELSE 'update' END AS change_type,
+       coalesce(n.invoice_no, o.invoice_no), CASE WHEN n.invoice_no IS NULL THEN o.stock_code ELSE n.stock_code END,
+       CASE WHEN n.invoice_no IS NULL THEN o.invoice_date ELSE n.invoice_date END, {", ".join(f"o.{c}, n.{c}" for c in _PAYLOAD)}
+FROM old o FULL JOIN new n ON o.invoice_no = n.invoice_no AND coalesce(o.stock_code, chr(1)) = coalesce(n.stock_code, chr(1))
+ AND coalesce(o.invoice_date, DATE '0001-01-01') = coalesce(n.invoice_date, DATE '0001-01-01')
+WHERE o.invoice_no IS NULL OR n.invoice_no IS NULL OR {" OR ".join(f"o.{c} IS DISTINCT FROM n.{c}" for c in _PAYLOAD)}
+"""

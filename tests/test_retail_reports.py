@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators.history import HistoryTable
 from lakeshore.operators.ranking import band_score, rows_above
-from lakeshore.plans import history_jobs, history_sql, retail, retail_reports as rr, retail_reports_sql as sql, sales_restatements
+from lakeshore.plans import (history_jobs, history_sql, invoice_repairs, retail, retail_reports as rr, retail_reports_sql as sql,
+                             sales_restatements)
 from tests.oracle import assert_matches, normalized
 
 CASES = [
@@ -22,6 +23,7 @@ CASES = [
     (rr.stock_returns_report, sql.STOCK_RETURNS_REPORT_SQL),
     (rr.customer_retention_cohorts, sql.CUSTOMER_RETENTION_COHORTS_SQL),
     (sales_restatements.daily_sales_restatements, history_sql.DAILY_SALES_RESTATEMENTS_SQL),
+    (invoice_repairs.invoice_value_repair, history_sql.INVOICE_VALUE_REPAIR_SQL),
     (history_jobs.invoice_change_feed, history_sql.INVOICE_CHANGE_FEED_SQL),
 ]
 
@@ -137,3 +139,14 @@ def test_daily_sales_follow_changed_lines(spark, tmp_path):
                      for day, old in before.items() if now.get(day) != old]
         got = sales_restatements.restatements(sales).drop("committed_at").collect()
         assert normalized(got) == normalized(want) and want
+
+
+def test_repairing_again_changes_nothing(spark, sf0001):
+    fact, landed = history_jobs.build_history(spark, sf0001), retail.landed(spark, sf0001, "invoice_files")
+    first = invoice_repairs.repair_fact(fact, landed)
+    assert fact.changes(first - 1).count() > 0
+    again = invoice_repairs.repair_fact(fact, landed)
+    assert again == first + 1 and fact.changes(first).count() == 0
+    want = retail.invoice_fact(retail.invoice_silver(retail.invoice_bronze(invoice_repairs.respelt(landed))))
+    columns = retail.INVOICE_KEY + history_jobs.HISTORY_PAYLOAD
+    assert normalized(fact.as_of_version(again).select(columns).collect()) == normalized(want.select(columns).collect())
