@@ -95,7 +95,8 @@ class KeyedTable:
         if not touched:
             return
         current = sink.read_keyed(self.spark, self._data(), schema).where(F.col(BUCKET).isin([t[BUCKET] for t in touched]))
-        kept = current.join(new.select(*d.keys), null_safe_on(current, new, d.keys), "left_anti")
+        # A merge may bring as many rows as the table has, so its keys are never broadcast, however small their files look.
+        kept = current.join(new.select(*d.keys).hint("merge"), null_safe_on(current, new, d.keys), "left_anti")
         sink.publish_partitions(kept.unionByName(new), self._data(), f"{self.path}/_staging", [BUCKET], touched, schema)
         self._grow()
 
