@@ -266,16 +266,18 @@ def late_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
     Such lines arrive a file later than their date suggests; counting them
     per file sizes how far back corrections reach. Files are ordered by
     (landing time, path); the first file has no late lines. The file list is
-    one row per file, so its window sees metadata-sized input.
+    one row per file, so its window sees metadata-sized input and it is the side
+    to broadcast; the lines meet it as one count per file and date.
     """
     bronze = _layers(spark, data_dir)["invoice_bronze"]
     files = bronze.select("_arrived_at", "_source_file").distinct()
     order = Window.orderBy("_arrived_at", "_source_file")
     files = files.withColumn("__prev", F.to_date(F.lag("_arrived_at").over(order)))
-    dated = bronze.select("_source_file", day_first_date(F.col("InvoiceDate")).alias("__d"))
+    dated = (bronze.groupBy("_source_file", day_first_date(F.col("InvoiceDate")).alias("__d"))
+             .agg(F.count(F.lit(1)).alias("__n")))
     late = F.col("__d") < F.col("__prev")
-    return (dated.join(files, "_source_file")
+    return (dated.join(F.broadcast(files), "_source_file")
             .groupBy(F.col("_source_file").alias("source_file"), F.col("_arrived_at").alias("arrived_at"))
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.count(F.when(late, True)).alias("late_lines"),
+            .agg(F.sum("__n").alias("lines"),
+                 F.sum(F.when(late, F.col("__n")).otherwise(0)).alias("late_lines"),
                  F.max(F.when(late, F.datediff("__prev", "__d"))).alias("max_days_late")))
