@@ -1,11 +1,13 @@
 """Rows that grow with the data are never sent whole to Spark's driver and to every task, however small their files look."""
 
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.operators.keyed_table import KeyedTable
 from lakeshore.plans.retail_analytics import late_invoice_files
+from lakeshore.streaming.ingest import CsvIngest
 
 LIMIT = "spark.sql.maxBroadcastTableSize"
 NOTHING, ONE_SMALL_TABLE = "1m", "20m"      # a small hash table takes one memory page of 16 MB
@@ -39,3 +41,12 @@ def test_late_lines_are_counted_before_they_meet_their_files(spark, tmp_path, li
     limit(ONE_SMALL_TABLE)
     found = late_invoice_files(spark, str(tmp_path)).orderBy("source_file").drop("arrived_at").collect()
     assert list(map(tuple, found)) == [("invoices_0", 100_000, 0, None), ("invoices_1", 100_000, 33_333, 2)]
+
+
+def test_ingest_broadcasts_files_not_lines(spark, tmp_path, limit):
+    os.makedirs(tmp_path / "land")
+    (tmp_path / "land" / "a.csv").write_text("id,name,city\n" + "".join(f"{i},name {i},city {i % 9}\n" for i in range(100_000)))
+    limit(ONE_SMALL_TABLE)
+    ingest = CsvIngest(spark, str(tmp_path / "land"), str(tmp_path / "raw"), str(tmp_path / "checkpoint"), hints="id int", infer_types=False)
+    ingest.run()
+    assert ingest.raw().agg(F.count("load_time"), F.sum("id")).first() == (100_000, sum(range(100_000)))
