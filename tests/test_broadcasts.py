@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakeshore.operators.keyed_table import KeyedTable
 from lakeshore.plans.retail_analytics import late_invoice_files
 from lakeshore.streaming.ingest import CsvIngest
+from lakeshore.streaming.retail_stream import RetailPipeline
 
 LIMIT = "spark.sql.maxBroadcastTableSize"
 NOTHING, ONE_SMALL_TABLE = "1m", "20m"      # a small hash table takes one memory page of 16 MB
@@ -50,3 +51,18 @@ def test_ingest_broadcasts_files_not_lines(spark, tmp_path, limit):
     ingest = CsvIngest(spark, str(tmp_path / "land"), str(tmp_path / "raw"), str(tmp_path / "checkpoint"), hints="id int", infer_types=False)
     ingest.run()
     assert ingest.raw().agg(F.count("load_time"), F.sum("id")).first() == (100_000, sum(range(100_000)))
+
+
+def test_batches_of_changes_broadcast_no_keys(spark, tmp_path, limit):
+    limit(NOTHING)
+    p = RetailPipeline(spark, str(tmp_path / "c"), str(tmp_path / "i"), str(tmp_path / "lake"))
+    for n, day in enumerate(("2021-01-02", "2021-01-03")):
+        seen = [F.lit(day).cast("timestamp").alias("load_time"), F.lit(day).alias("_source_file"), F.lit(day).cast("timestamp").alias("_arrived_at")]
+        p._apply_customers(spark.range(n, n + 2).select(F.col("id").cast("int").alias("customer_id"), F.lit(day).alias("customer_name"), *seen), n)
+        p._apply_invoices(spark.range(n, n + 2).select(
+            F.col("id").cast("int").alias("invoice_no"), F.lit("A").alias("stock_code"), F.lit("MUG").alias("description"), F.lit(n).alias("quantity"),
+            F.lit("2021-01-01").cast("date").alias("invoice_date"), F.lit(1.5).alias("unit_price"), F.lit(7).alias("customer_id"),
+            F.lit("EIRE").alias("country"), F.lit(2021).alias("invoice_year"), F.lit(1).alias("invoice_month"), *seen), n)
+    assert sorted(map(tuple, p.invoices().select("invoice_no", "quantity").collect())) == [(0, 0), (1, 1), (2, 1)]
+    assert sorted(map(tuple, p.customers().where("valid_to is null").select("customer_id", "customer_name").collect())) == [
+        (0, "2021-01-02"), (1, "2021-01-03"), (2, "2021-01-03")]
