@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from lakeshore.plans import stream_jobs
+from lakeshore.plans import health, stream_jobs
 from lakeshore.sources import topic_rules, topics
 
 RECORD = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
@@ -54,3 +54,10 @@ def test_every_file_of_a_topic_table_lands(spark, sf0001, tmp_path):
     os.utime(tmp_path / "bpm_topic.parquet" / part, (old, old))
     landed = stream_jobs.health_bronze_landing(spark, str(tmp_path)).where("topic = 'bpm'").count()
     assert landed == spark.read.parquet(f"{sf0001}/bpm_topic.parquet").count()
+
+
+def test_payload_shape_is_checked_once(spark, capsys):
+    """Filters on decoded fields don't repeat the checks of the payload's text."""
+    empty = spark.createDataFrame([], RECORD)
+    health.readings_valid(empty).explain()
+    assert capsys.readouterr().out.count(r"^\s*\{") == 1
