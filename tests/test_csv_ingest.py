@@ -1,5 +1,7 @@
 """Landed CSV files reach the raw table whole, whatever their folders are called."""
 
+import os
+
 from lakeshore.streaming.ingest import CsvIngest
 
 
@@ -11,3 +13,20 @@ def test_source_file_is_the_plain_path_below_the_root(spark, tmp_path):
     ingest.run()
     assert sorted(tuple(r) for r in ingest.raw().select("CustomerID", "_source_file").collect()) == [
         (1, "new customers/day 1+2.csv"), (2, "new customers/day 1+2.csv")]
+
+
+def test_files_of_a_batch_are_stamped_in_landing_order_without_a_broadcast(spark, tmp_path):
+    (tmp_path / "land").mkdir()
+    for name, landed in (("b", 1_600_000_000), ("a", 1_600_000_100), ("c", 1_600_000_200)):
+        (tmp_path / "land" / f"{name}.csv").write_text("id\n1\n2\n")
+        os.utime(tmp_path / "land" / f"{name}.csv", (landed, landed))
+    limit = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1m")     # less than the one memory page of the smallest hash table
+    try:
+        ingest = CsvIngest(spark, str(tmp_path / "land"), str(tmp_path / "raw"), str(tmp_path / "checkpoint"), source_root=str(tmp_path / "land"))
+        ingest.run()
+    finally:
+        spark.conf.set(limit, before)
+    times = {r["_source_file"]: r["load_time"] for r in ingest.raw().distinct().collect()}
+    assert [(times[f"{name}.csv"] - times["b.csv"]).microseconds for name in "bac"] == [0, 1, 2]
