@@ -2,6 +2,7 @@
 
 import os
 
+from lakeshore.sources import landing
 from lakeshore.streaming.ingest import CsvIngest
 
 
@@ -30,3 +31,29 @@ def test_files_of_a_batch_are_stamped_in_landing_order_without_a_broadcast(spark
         spark.conf.set(limit, before)
     times = {r["_source_file"]: r["load_time"] for r in ingest.raw().distinct().collect()}
     assert [(times[f"{name}.csv"] - times["b.csv"]).microseconds for name in "bac"] == [0, 1, 2]
+
+
+def test_a_batch_takes_one_job_for_its_list_of_files_and_one_for_its_rows(spark, tmp_path):
+    (tmp_path / "land").mkdir()
+    for name in "abc":
+        (tmp_path / "land" / f"{name}.csv").write_text("id,name\n1,Ada\n2,\n")
+    ingest = CsvIngest(spark, str(tmp_path / "land"), str(tmp_path / "raw"), str(tmp_path / "checkpoint"), infer_types=False,
+                       max_files_per_trigger=1)
+    stream = ingest.start()
+    stream.awaitTermination()
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(stream.runId))) == 2 * 3
+    assert ingest.raw().count() == 6
+    audit = ingest.audit().orderBy("batch_id").collect()
+    assert [(r["batch_id"], r["num_input_rows"], r["stream_id"], r["stream_name"]) for r in audit] == [
+        (batch, 2, str(stream.id), "ingest") for batch in range(3)]
+    assert [r["finished_at"] for r in audit] == sorted(r["finished_at"] for r in audit)
+
+
+def test_headers_of_few_and_of_many_files_are_read_alike(spark, tmp_path, monkeypatch):
+    texts = {"b +%20.csv": "﻿id,\"full, name\"\r\n1,Ada\r\n", "a.csv": "id\n", "empty.csv": "", "blank.csv": "\nid\n"}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    paths = [f"file:{tmp_path}/{name}" for name in texts]
+    few = landing.headers(spark, paths)
+    monkeypatch.setattr(landing, "FEW_FILES", 0)
+    assert landing.headers(spark, paths) == few == [(paths[0], ("id", "full, name")), (paths[1], ("id",))]
