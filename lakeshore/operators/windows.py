@@ -56,17 +56,18 @@ def trailing_window_agg(df: DataFrame, keys: Sequence[str], ts: str, width_secon
     micros = F.unix_micros(F.col(ts))
     width, size = width_seconds * 1_000_000, bucket_seconds * 1_000_000
     own = F.floor(micros / size)
-    base = df.withColumn("__b", own).withColumn("__own", F.lit(True))
-    nxt = (base.where(micros > (own + 1) * size - width)
-               .withColumn("__b", F.col("__b") + 1).withColumn("__own", F.lit(False)))
-    allrows = base.unionByName(nxt).withColumn("__s", F.unix_micros(F.col(ts)))
+    # A row and its copy leave the same pass, as a union would compute `df` twice.
+    in_next = micros > (own + 1) * size - width
+    copies = F.when(in_next, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    allrows = (df.withColumn("__b", own).withColumn("__s", micros).withColumn("__ahead", F.explode(copies))
+               .withColumn("__b", F.col("__b") + F.col("__ahead")))
     # Range frame on microseconds: (t - width, t]; frame bounds are inclusive.
     w = (Window.partitionBy(*keys, "__b").orderBy("__s")
          .rangeBetween(-(width - 1), 0))
     out = (allrows.withColumn("rolling_count", F.count(F.col(value)).over(w))
                   .withColumn("rolling_avg", F.avg(F.col(value)).over(w))
-                  .where("__own"))
-    return out.drop("__b", "__own", "__s")
+                  .where("__ahead = 0"))
+    return out.drop("__b", "__ahead", "__s")
 
 
 def running_max_before(df: DataFrame, keys: Sequence[str], order: str, value: str,

@@ -178,3 +178,11 @@ def test_materialize_batch_replaces_every_partition(spark, tmp_path):
     materialize(spark.createDataFrame([(1, "a"), (2, "b")], "id int, p string"), table, partition_by=["p"])
     materialize(spark.createDataFrame([(3, "c")], "id int, p string"), table, partition_by=["p"])
     assert [tuple(r) for r in spark.read.parquet(table).collect()] == [(3, "c")]
+
+
+def test_trailing_window_reads_its_rows_once(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.sql("select id % 3 as k, timestamp_seconds(id * 60) as t, cast(id as double) as v from range(200)").write.parquet(path)
+    out = trailing_window_agg(spark.read.parquet(path), ["k"], "t", width_seconds=300, bucket_seconds=3600, value="v")
+    assert out._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert out.count() == 200
