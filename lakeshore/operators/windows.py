@@ -26,7 +26,12 @@ def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket:
     """
     fields = list(order) + [c for c in carry if c not in order]
     rec = F.struct(*[F.col(c) for c in fields])
-    b = df.withColumn("__b", bucket).withColumn("__rec", rec)
+    # Rows are dealt to their buckets once, for the window and for the edges. The join
+    # below drops null keys; dropping them first keeps the two uses of the rows alike.
+    b = df.withColumn("__b", bucket)
+    for c in (*keys, "__b"):
+        b = b.where(F.col(c).isNotNull())
+    b = b.repartition(*keys, "__b").withColumn("__rec", rec)
     w_in = Window.partitionBy(*keys, "__b").orderBy(*[F.col(c) for c in order])
     local = (b.withColumn("__prev_in", F.lag("__rec").over(w_in))
               .withColumn("__next_in", F.lead("__rec").over(w_in)))

@@ -186,3 +186,16 @@ def test_trailing_window_reads_its_rows_once(spark, tmp_path):
     out = trailing_window_agg(spark.read.parquet(path), ["k"], "t", width_seconds=300, bucket_seconds=3600, value="v")
     assert out._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
     assert out.count() == 200
+
+
+def test_neighbours_compute_their_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+    rows = spark.range(100).selectExpr("id % 3 as k", "id as t").mapInPandas(counted, "k bigint, t bigint").distinct()
+    out = neighbours(rows, ["k"], ["t"], bucket=F.floor(F.col("t") / 10))
+    assert out.where("next.t = t + 3").count() == 97
+    assert seen.value == 100
