@@ -61,3 +61,16 @@ def test_payload_shape_is_checked_once(spark, capsys):
     empty = spark.createDataFrame([], RECORD)
     health.readings_valid(empty).explain()
     assert capsys.readouterr().out.count(r"^\s*\{") == 1
+
+
+def test_landed_payloads_are_not_parsed_again(spark, capsys):
+    """Quarantine and silver take the fields that were parsed when a record landed."""
+    # made-up payloads, some of them deliberately malformed
+    raw = records(spark, ['{"device_id": 7, "timestamp": "2026-03-04T09:57:52.345Z", "heart_rate": 61}', '{"device_id": 7}', "[61]", '{"heart_rate"', " {} "])
+    landed = topics.as_text(raw, topics.BPM_PAYLOAD)
+    assert topics.decode_all(landed, topics.BPM_PAYLOAD).collect() == topics.decode_all(raw, topics.BPM_PAYLOAD).collect()
+    assert topic_rules.faults(landed, topic_rules.RULES["bpm"]).collect() == topic_rules.faults(raw, topic_rules.RULES["bpm"]).collect()
+    stored = spark.createDataFrame([], landed.schema)
+    health.clean_readings(stored).explain()
+    topic_rules.faults(stored, topic_rules.RULES["bpm"]).explain()
+    assert "from_json" not in capsys.readouterr().out
