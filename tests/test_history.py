@@ -96,3 +96,17 @@ def test_file_without_valid_lines_has_a_version(spark):
     rows, log = hj.history_rows(landed, silver)
     assert sorted(r["_version"] for r in rows.collect()) == [1, 3]
     assert sorted((r["_version"], r["source_file"]) for r in log.collect()) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def last_plan(spark):
+    return spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+
+
+def test_copies_of_a_table_are_written_without_sorting_its_rows(spark, tmp_path):
+    source, copy = str(tmp_path / "source"), str(tmp_path / "copy")
+    spark.range(1000).selectExpr("id", "id % 3 AS part").write.partitionBy("part").parquet(source)
+    assert "Sort" in last_plan(spark)
+    hj.copy_table(spark, source, copy, ["part"])
+    assert "Sort" not in last_plan(spark)
+    assert state(spark.read.parquet(copy)) == state(spark.read.parquet(source))
+    assert sorted(p.name for p in (tmp_path / "copy").glob("part=*")) == ["part=0", "part=1", "part=2"]
